@@ -30,7 +30,7 @@ def customer_partition(customer: Column, partitions: int) -> Column:
     """
     trimmed = F.regexp_replace(customer, r"\A\s+|\s+\z", "")
     digits = trimmed.rlike(r"\A[0-9]+\z")
-    tail = F.substring(F.lpad(trimmed, 3, "0"), -3, 3).cast("int")
+    tail = F.right(trimmed, F.lit(3)).cast("int")
     return F.when(F.coalesce(digits, F.lit(False)), tail % partitions).otherwise(F.lit(0))
 
 
