@@ -142,7 +142,7 @@ def all_columns(spark: SparkSession, only: list[str] | None = None) -> DataFrame
         for t in spark.catalog.listTables(db):
             if t.isTemporary:
                 continue
-            for c in spark.catalog.listColumns(t.name, db):
+            for c in spark.catalog.listColumns(f"{quote(db)}.{quote(t.name)}"):
                 rows.append(
                     (c.name, c.description, c.dataType, c.nullable, c.isPartition, c.isBucket, db, t.name, 1)
                 )
