@@ -88,6 +88,20 @@ def number_from_text(v: Column) -> Column:
     )
 
 
+# Sketch size of distinct-count estimates: 2^14 registers, about 0.8 %
+# relative standard error.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(v: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """HyperLogLog estimate of the distinct non-null values of ``v``.
+
+    Uses the DataSketches HLL aggregate, whose sketch is updated in place;
+    the estimate is 0 for no values.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0)).cast("long")
+
+
 def text_length(v: Column) -> Column:
     """Length in Unicode code points; null has length 0."""
     return F.coalesce(F.char_length(v), F.lit(0))

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprofile.functions.expressions import col, int_div, payload_bytes
+from lakeprofile.functions.expressions import SKETCH_LG_K, col, distinct_estimate, int_div, payload_bytes
+from lakeprofile.operators.profile import value_text
 
 # A listed path: <root>/<db>.db/<table>/<k1=v1>/.../<file>.
 LISTING_PATTERN = r"\A(.*?)/([^/]+)\.db/([^/]+)/(.+)\z"
@@ -222,7 +223,7 @@ def partition_report(
     )
 
 
-def highest_cardinality_column(df: DataFrame, exact: bool = False, rsd: float = 0.01) -> DataFrame:
+def highest_cardinality_column(df: DataFrame, exact: bool = False, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """The column with the most distinct values: ``ColumnName, Estimate``.
 
     Distinct counts are HyperLogLog estimates (or exact with ``exact``),
@@ -231,7 +232,11 @@ def highest_cardinality_column(df: DataFrame, exact: bool = False, rsd: float =
     """
     fields = df.schema.fields
     counts = [
-        (F.count_distinct(col(f.name)) if exact else F.approx_count_distinct(col(f.name), rsd)).alias(f"c{i}")
+        (
+            F.count_distinct(col(f.name))
+            if exact
+            else distinct_estimate(value_text(f.name, f.dataType), lg_k)
+        ).alias(f"c{i}")
         for i, f in enumerate(fields)
     ]
     wide = df.agg(*counts)

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprofile.functions.expressions import (
+    SKETCH_LG_K,
     blank_text,
     col,
     digits_only,
+    distinct_estimate,
     float_text,
     number_from_text,
     percent_one_decimal,
@@ -106,7 +108,7 @@ def _finish(stats: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, exact: bool = True, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Profile every column of ``df``: one report row per column.
 
     Columns: ColumnName, RecordCount (rows, nulls included), UniqueValues
@@ -115,12 +117,13 @@ def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Data
     digits), PercentMissing (null or ""), each a percentage of RecordCount
     rounded to one decimal, and MaxLength (code points; null counts 0).
 
-    With ``exact=False`` the distinct count is a HyperLogLog estimate with
-    relative standard deviation ``rsd`` and the table is read in one pass
-    with no value shuffle; every other column stays exact.
+    With ``exact=False`` the distinct count is a HyperLogLog estimate
+    (``2^lg_k`` registers; about 0.8 % error at the default) and the table
+    is read in one pass with no value shuffle; every other column stays
+    exact.
     """
     if not exact:
-        return approx_column_profile(df, rsd)
+        return approx_column_profile(df, lg_k)
     names = _column_names(df)
     counts = value_counts(df)
     # One zero-weight row per column keeps columns of an empty table visible.
@@ -142,14 +145,14 @@ def column_profile(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Data
     return _finish(stats.join(F.broadcast(names), "pos")).orderBy("pos").drop("pos")
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One-pass profile with estimated distinct counts (see column_profile)."""
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
         v = value_text(f.name, f.dataType)
         aggs += [
-            (F.approx_count_distinct(v, rsd) + F.max(v.isNull().cast("int"))).alias(f"u{i}"),
+            (distinct_estimate(v, lg_k) + F.coalesce(F.max(v.isNull().cast("int")), F.lit(0))).alias(f"u{i}"),
             F.count_if(v == "").alias(f"e{i}"),
             F.count_if(v.isNull()).alias(f"z{i}"),
             F.count_if(digits_only(v)).alias(f"d{i}"),
@@ -252,7 +255,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
     text.  Everything is computed in one wide aggregate.
     """
     fields = df.schema.fields
-    aggs = []
+    # Each value is parsed as a number once, before the aggregate.
+    projected = []
     for i, f in enumerate(fields):
         c = col(f.name)
         if isinstance(f.dataType, T.NumericType):
@@ -261,17 +265,19 @@ def describe_columns(df: DataFrame) -> DataFrame:
             num = number_from_text(c)
         else:
             num = F.lit(None).cast("double")
-        orderable = not isinstance(f.dataType, (T.MapType,))
-        lo = F.min(c) if orderable else F.lit(None)
-        hi = F.max(c) if orderable else F.lit(None)
+        projected += [c.alias(f"v{i}"), num.alias(f"x{i}")]
+    aggs = []
+    for i, f in enumerate(fields):
+        v, x = F.col(f"v{i}"), F.col(f"x{i}")
+        orderable = not isinstance(f.dataType, T.MapType)
         aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(num).alias(f"a{i}"),
-            F.stddev_samp(num).alias(f"s{i}"),
-            lo.alias(f"lo{i}"),
-            hi.alias(f"hi{i}"),
+            F.count(v).alias(f"n{i}"),
+            F.avg(x).alias(f"a{i}"),
+            F.stddev_samp(x).alias(f"s{i}"),
+            (F.min(v) if orderable else F.lit(None)).alias(f"lo{i}"),
+            (F.max(v) if orderable else F.lit(None)).alias(f"hi{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.select(*projected).agg(*aggs)
 
     def text(c: Column, dt: T.DataType) -> Column:
         if isinstance(dt, (T.ArrayType, T.StructType)):

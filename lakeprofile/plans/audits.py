@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import layout
-from lakeprofile.plans.common import default_sink, load, output_folder, settle
+from lakeprofile.plans.common import default_sink, load, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
 from lakeprofile.sources.sinks import write_csv, write_partitioned_table
 from lakeprofile.sources.tables import ensure_database, qualified
-from lakeprofile.work import run_folder
+from lakeprofile.work import fresh_name, report_folder, run_folder
 
 THRESHOLD = 500
 SALES_DATABASE = "sales_db"
@@ -47,8 +47,7 @@ def audit_listing(
     """
     stats = layout.partition_stats(layout.listing_files(listing), threshold)
     report = settle(layout.partition_report(stats, threshold))
-    folder = output_folder(spark, "warehouse_partition_audit", None)
-    history = append_history(report, history_dir or f"{folder}/history")
+    history = append_history(report, history_dir or f"{report_folder(spark, 'warehouse_partition_audit')}/history")
     publish_enriched_history(history, default_sink(spark, "warehouse_partition_audit", sink))
     return report
 
@@ -112,16 +111,18 @@ def audit_stored_table(
 ) -> DataFrame:
     """Audit a stored partitioned table: sizes, skew and over-partitioning.
 
-    The partition list is exported as a CSV snapshot (replacing the previous
-    one), the report row is appended to the CSV history, and the enriched
-    history is published.  Sizes are payload bytes, measured in one scan;
-    the key advice comes from one more aggregate over the same table.
+    The partition list is exported as a CSV snapshot (a new snapshot folder
+    per run, the latest being current), the report row is appended to the
+    CSV history, and the enriched history is published.  Sizes are payload
+    bytes, measured in one scan; the key advice comes from one more
+    aggregate over the same table.
     """
     stored = spark.table(table)
-    folder = output_folder(spark, "disk_partition_audit", folder)
-    write_csv(spark.sql(f"SHOW PARTITIONS {table}"), f"{folder}/partitions", mode="overwrite")
+    folder = folder or report_folder(spark, "disk_partition_audit")
+    write_csv(spark.sql(f"SHOW PARTITIONS {table}"), f"{folder}/partitions/{fresh_name()}", mode="errorifexists")
     files = layout.table_files(stored, report_name, keys)
-    stats = layout.partition_stats(files, threshold)
+    # One row per partition: kept so the report does not scan the table again.
+    stats = settle(layout.partition_stats(files, threshold))
     advice = layout.key_choice_advice(layout.highest_cardinality_column(stored), keys)
     report = layout.partition_report(stats, threshold, keys=F.array(*[F.lit(k) for k in keys]))
     # One report row and one advice row: attach the advice by a constant key.
@@ -142,8 +143,9 @@ def disk_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "disk_partition_audit")
     ensure_database(spark, SALES_DATABASE, location=f"{folder}/{SALES_DATABASE}.db")
     table = qualified(SALES_DATABASE, "purchases_by_item")
-    write_partitioned_table(load(spark, data_dir, "purchases"), table, ["itemId"])
-    return audit_stored_table(spark, table, ["itemId"], "purchases_by_item", folder=folder)
+    writers = spark.sparkContext.defaultParallelism
+    write_partitioned_table(load(spark, data_dir, "purchases"), table, ["itemId"], cluster=writers)
+    return audit_stored_table(spark, table, ["itemId"], "purchases_by_item")
 
 
 def partitioned_table_write(spark: SparkSession, data_dir: str, writers: int = 5) -> DataFrame:

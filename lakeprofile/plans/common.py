@@ -30,8 +30,3 @@ def default_sink(spark: SparkSession, job: str, sink: MessageSink | None) -> Mes
     if sink is not None:
         return sink
     return MessageSink(fmt="parquet", root=f"{run_folder(spark, job)}/topics")
-
-
-def output_folder(spark: SparkSession, job: str, folder: str | None) -> str:
-    """The caller's output folder, or a fresh run folder for ``job``."""
-    return folder if folder is not None else run_folder(spark, job)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprofile.operators import profile, quality
-from lakeprofile.plans.common import default_sink, load, output_folder, settle
+from lakeprofile.plans.common import default_sink, load, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import SALES_SCHEMA, read_csv
 from lakeprofile.sources.sinks import write_csv
-from lakeprofile.work import table_path
+from lakeprofile.work import report_folder, table_path
 
 
 def profile_csv_and_publish(
@@ -33,7 +33,7 @@ def profile_csv_and_publish(
     sales = read_csv(spark, csv_path, SALES_SCHEMA, **csv_options)
     report = settle(profile.column_profile(sales))
     sink = default_sink(spark, "profile_table_publish", sink)
-    write_csv(report, f"{output_folder(spark, 'profile_table_publish', report_dir)}/column_profiles")
+    write_csv(report, f"{report_dir or report_folder(spark, 'profile_table_publish')}/column_profiles")
     publish_json(report, sink, topic, "ColumnName")
     return report
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import runtime
-from lakeprofile.plans.common import default_sink, load, output_folder, settle
+from lakeprofile.plans.common import default_sink, load, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.sinks import write_csv
+from lakeprofile.work import report_folder
 
 PARTITIONS = 8
 CORES = 4
@@ -66,6 +67,6 @@ def runtime_partition_audit(
     report = settle(
         runtime.partition_report(placed_sales(spark, data_dir), PARTITIONS, CORES, SIZE_THRESHOLD)
     )
-    write_csv(report, f"{output_folder(spark, 'runtime_partition_audit', report_dir)}/reports")
+    write_csv(report, f"{report_dir or report_folder(spark, 'runtime_partition_audit')}/reports")
     publish_json(report, default_sink(spark, "runtime_partition_audit", sink), topic, "TotalSize")
     return report

@@ -35,13 +35,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    path = f"{checkpoint_root(spark)}/lakeprofile/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/lakeprofile/runs/{job}/{fresh_name()}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
     return path
 
 
+def report_root(spark: SparkSession) -> str:
+    """Folder under which every job keeps its CSV reports and histories."""
+    return f"{checkpoint_root(spark)}/lakeprofile/reports"
+
+
+def report_folder(spark: SparkSession, job: str) -> str:
+    """The stable report folder of ``job``; histories in it only grow."""
+    path = f"{report_root(spark)}/{job}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
+    return path
+
+
+def fresh_name() -> str:
+    """A name no earlier run has used: UTC time and a random suffix."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Location of a named table file inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
