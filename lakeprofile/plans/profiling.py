@@ -43,6 +43,11 @@ def profile_approx_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(load(spark, data_dir, "purchases"), exact=False)
 
 
+def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark's five-row summary (count, mean, stddev, min, max) of the sales rows."""
+    return profile.table_describe(load(spark, data_dir, "purchases"))
+
+
 def profile_blank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the sales rows: values blank after trimming controls."""
     return profile.blank_counts(load(spark, data_dir, "purchases"))
