@@ -71,19 +71,27 @@ def number_text(v: Column) -> Column:
     return F.coalesce(v.rlike(NUMBER_PATTERN), F.lit(False))
 
 
+# White space trimmed around numbers: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+# The number grammar once white space is trimmed.
+NUMBER_CORE = r"\A[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity))\z"
+
+
 def number_from_text(v: Column) -> Column:
     """The double value of text accepted by :func:`number_text`, else null.
 
-    Special values are decoded explicitly so that case and sign never depend
-    on the cast's own parsing rules.
+    One pattern match per value; special values are decoded explicitly so
+    that case and sign never depend on the cast's own parsing rules.
     """
-    t = F.lower(F.regexp_replace(v, r"\A\s+|\s+\z", ""))
-    sign = F.when(t.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    body = F.regexp_replace(t, r"\A[+-]", "")
+    t = F.btrim(v, F.lit(WHITE_SPACE))
+    low = F.lower(t)
     return (
-        F.when(~number_text(v), F.lit(None).cast("double"))
-        .when(body == "nan", F.lit(float("nan")))
-        .when(body == "infinity", sign * F.lit(float("inf")))
+        F.when(~F.coalesce(t.rlike(NUMBER_CORE), F.lit(False)), F.lit(None).cast("double"))
+        .when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
+        .when(low == "-infinity", F.lit(float("-inf")))
         .otherwise(t.try_cast("double"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import layout
-from lakeprofile.plans.common import default_sink, load, settle
+from lakeprofile.plans.common import default_sink, load, settle, spread
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
 from lakeprofile.sources.sinks import write_csv, write_partitioned_table
@@ -97,7 +97,7 @@ def disk_report_enriched(spark: SparkSession, data_dir: str, sink: MessageSink |
 
 def disk_highest_cardinality_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales column with the most (estimated) distinct values."""
-    return layout.highest_cardinality_column(load(spark, data_dir, "purchases"))
+    return layout.highest_cardinality_column(spread(load(spark, data_dir, "purchases")))
 
 
 def audit_stored_table(

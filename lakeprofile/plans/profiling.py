@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprofile.operators import profile, quality
-from lakeprofile.plans.common import default_sink, load, settle
+from lakeprofile.plans.common import default_sink, load, settle, spread
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import SALES_SCHEMA, read_csv
 from lakeprofile.sources.sinks import write_csv
@@ -31,7 +31,7 @@ def profile_csv_and_publish(
     keyed by ``ColumnName``.
     """
     sales = read_csv(spark, csv_path, SALES_SCHEMA, **csv_options)
-    report = settle(profile.column_profile(sales))
+    report = settle(profile.column_profile(spread(sales)))
     sink = default_sink(spark, "profile_table_publish", sink)
     write_csv(report, f"{report_dir or report_folder(spark, 'profile_table_publish')}/column_profiles")
     publish_json(report, sink, topic, "ColumnName")
@@ -40,7 +40,7 @@ def profile_csv_and_publish(
 
 def profile_approx_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass column profile of the sales rows with estimated distinct counts."""
-    return profile.column_profile(load(spark, data_dir, "purchases"), exact=False)
+    return profile.column_profile(spread(load(spark, data_dir, "purchases")), exact=False)
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_blank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the sales rows: values blank after trimming controls."""
-    return profile.blank_counts(load(spark, data_dir, "purchases"))
+    return profile.blank_counts(spread(load(spark, data_dir, "purchases")))
 
 
 def profile_float_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the sales rows: values that read as a floating-point number."""
-    return profile.float_counts(load(spark, data_dir, "purchases"))
+    return profile.float_counts(spread(load(spark, data_dir, "purchases")))
 
 
 def profile_sources_feed(
@@ -66,7 +66,7 @@ def profile_sources_feed(
     topic: str = "filesDatasProfiler",
 ) -> DataFrame:
     """Profile every column of several tables into one feed keyed by source."""
-    frames = [(name, load(spark, data_dir, name), table_path(data_dir, name)) for name in sources]
+    frames = [(name, spread(load(spark, data_dir, name)), table_path(data_dir, name)) for name in sources]
     feed = settle(profile.profile_sources(frames))
     publish_json(feed, default_sink(spark, "profile_sources_feed", sink), topic, "SourceName")
     return feed
@@ -80,7 +80,7 @@ def describe_sources_feed(
     topic: str = "fileDataProfilerTopic",
 ) -> DataFrame:
     """Count, mean, stddev, min and max per column of several tables."""
-    frames = [(name, load(spark, data_dir, name)) for name in sources]
+    frames = [(name, spread(load(spark, data_dir, name))) for name in sources]
     feed = settle(profile.describe_sources(frames))
     publish_json(feed, default_sink(spark, "describe_sources_feed", sink), topic, "ColumnName")
     return feed
