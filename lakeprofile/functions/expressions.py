@@ -125,6 +125,18 @@ def payload_bytes(columns: list[str]) -> Column:
     return F.octet_length(F.concat_ws(",", *parts)).cast("long")
 
 
+def attach_totals(df, totals):
+    """Append the columns of the one-row frame ``totals`` to every row of ``df``.
+
+    The totals are a scalar subquery: Spark computes them once and embeds
+    the value in the projection, so no join (and no cross product) is
+    planned.
+    """
+    packed = totals.select(F.struct(*[col(c) for c in totals.columns]).alias("__totals"))
+    value = packed.scalar()
+    return df.select("*", *[value.getField(c).alias(c) for c in totals.columns])
+
+
 def missing_cell(name: str, data_type: T.DataType, nan_text: bool = False) -> Column:
     """Whether a cell is missing: null, "" in a string column, NaN in a float.
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprofile.functions.expressions import SKETCH_LG_K, col, distinct_estimate, int_div, payload_bytes
+from lakeprofile.functions.expressions import (
+    SKETCH_LG_K,
+    attach_totals,
+    col,
+    distinct_estimate,
+    int_div,
+    payload_bytes,
+)
 from lakeprofile.operators.profile import value_text
 
 # A listed path: <root>/<db>.db/<table>/<k1=v1>/.../<file>.
@@ -296,10 +303,15 @@ def key_problem_count(history: DataFrame) -> DataFrame:
 def enrich_history(history: DataFrame) -> DataFrame:
     """Every history row with the history-wide totals appended.
 
-    The totals are one row, so they are broadcast to the rows; no row is
-    dropped or repeated.
+    The three totals come from one aggregate attached as a scalar value;
+    no row is dropped or repeated.
     """
-    share = overpartitioned_share(history)
-    problems = key_problem_count(history)
-    totals = share.withColumn("__k", F.lit(0)).join(problems.withColumn("__k", F.lit(0)), "__k")
-    return history.withColumn("__k", F.lit(0)).join(F.broadcast(totals), "__k").drop("__k")
+    rows = F.count(F.lit(1))
+    over = F.count_if(F.coalesce(F.col("Status").contains(STATUS_OVER), F.lit(False)))
+    problems = F.count_if(F.coalesce(F.char_length(F.col("KeyChoiceRecommendation")) > 5, F.lit(False)))
+    totals = history.agg(
+        over.alias("OverPartitionedTablesNb"),
+        (F.try_divide(over.cast("double"), rows.cast("double")) * F.lit(100.0)).alias("OVPercent"),
+        problems.alias("KeyProbNb"),
+    )
+    return attach_totals(history, totals)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprofile.functions.expressions import attach_totals
 from lakeprofile.operators import layout
 from lakeprofile.plans.common import default_sink, load, settle, spread
 from lakeprofile.sources.messages import MessageSink, publish_json
@@ -125,10 +126,9 @@ def audit_stored_table(
     stats = settle(layout.partition_stats(files, threshold))
     advice = layout.key_choice_advice(layout.highest_cardinality_column(stored), keys)
     report = layout.partition_report(stats, threshold, keys=F.array(*[F.lit(k) for k in keys]))
-    # One report row and one advice row: attach the advice by a constant key.
+    # The advice is one value for the table: attach it without a join.
     report = (
-        report.withColumn("__k", F.lit(0))
-        .join(F.broadcast(advice.withColumn("__k", F.lit(0))), "__k")
+        attach_totals(report, advice)
         .withColumn("KeyChoiceRecommendation", F.col("advice"))
         .select(*[f.name for f in layout.REPORT_SCHEMA.fields])
     )
