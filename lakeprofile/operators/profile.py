@@ -209,21 +209,28 @@ def profile_sources(sources: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return out
 
 
-def count_matching(df: DataFrame, predicate, label: str) -> DataFrame:
-    """Per column: RecordCount and how many values satisfy ``predicate``.
-
-    One wide aggregate over the table, reshaped into one row per column.
+def column_measures(df: DataFrame, measures: dict) -> DataFrame:
+    """Per column: RecordCount and one value per named measure.
+
+    ``measures`` maps an output column name to a function from the value as
+    text to an aggregate (``F.count_if(...)``, ``F.max(...)``).  All of
+    them run in one wide aggregate over the table, with partial aggregation
+    before the single-row exchange, and the result is reshaped into one row
+    per column.  No value is shuffled.
     """
     fields = df.schema.fields
+    labels = list(measures)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(predicate(value_text(f.name, f.dataType))).alias(f"c{i}") for i, f in enumerate(fields)]
+    for i, f in enumerate(fields):
+        v = value_text(f.name, f.dataType)
+        aggs += [measures[label](v).alias(f"c{i}_{j}") for j, label in enumerate(labels)]
     wide = df.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(f.name).alias("ColumnName"),
                 F.col("rows").alias("RecordCount"),
-                F.col(f"c{i}").alias(label),
+                *[F.col(f"c{i}_{j}").alias(label) for j, label in enumerate(labels)],
             )
             for i, f in enumerate(fields)
         ]
@@ -231,6 +238,11 @@ def count_matching(df: DataFrame, predicate, label: str) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def count_matching(df: DataFrame, predicate, label: str) -> DataFrame:
+    """Per column: RecordCount and how many values satisfy ``predicate``."""
+    return column_measures(df, {label: lambda v: F.count_if(predicate(v))})
+
+
 def blank_counts(df: DataFrame) -> DataFrame:
     """Per column: values that are empty once U+0000..U+0020 are trimmed.
 
@@ -312,3 +324,49 @@ def describe_sources(sources: list[tuple[str, DataFrame]]) -> DataFrame:
 def table_describe(df: DataFrame) -> DataFrame:
     """Spark's own five-row summary (count, mean, stddev, min, max)."""
     return df.describe()
+
+
+def null_empty_counts(df: DataFrame) -> DataFrame:
+    """Per column: nulls and values equal to "" (nothing trimmed), in one pass."""
+    return column_measures(
+        df,
+        {
+            "NullValues": lambda v: F.count_if(v.isNull()),
+            "EmptyStrings": lambda v: F.count_if(v == F.lit("")),
+        },
+    )
+
+
+def digit_counts(df: DataFrame) -> DataFrame:
+    """Per column: values made only of decimal digits (a sign or point disqualifies)."""
+    return count_matching(df, digits_only, "DigitValues")
+
+
+def max_lengths(df: DataFrame) -> DataFrame:
+    """Per column: length of the longest value in code points (null counts 0)."""
+    return column_measures(
+        df, {"MaxLength": lambda v: F.coalesce(F.max(text_length(v)), F.lit(0)).cast("int")}
+    ).drop("RecordCount")
+
+
+def fill_percentages(df: DataFrame) -> DataFrame:
+    """Per column: PercentFill, PercentNumeric and PercentMissing, in one pass.
+
+    The same percentages as :func:`column_profile` (rounded to one decimal,
+    ties to even), without the distinct-value shuffle the profile needs.
+    """
+    counts = column_measures(
+        df,
+        {
+            "NullValues": lambda v: F.count_if(v.isNull()),
+            "EmptyStrings": lambda v: F.count_if(v == F.lit("")),
+            "Digits": lambda v: F.count_if(digits_only(v)),
+        },
+    )
+    n, z, e = F.col("RecordCount"), F.col("NullValues"), F.col("EmptyStrings")
+    return counts.select(
+        "ColumnName",
+        percent_one_decimal(n - z - e, n).alias("PercentFill"),
+        percent_one_decimal(F.col("Digits"), n).alias("PercentNumeric"),
+        percent_one_decimal(z + e, n).alias("PercentMissing"),
+    )

@@ -106,3 +106,19 @@ def source_identity(df: DataFrame) -> DataFrame:
     return df.select(path.alias("p"), name.alias("f")).agg(
         F.max_by("f", "p").alias("FileName"), F.min("p").alias("FilePath")
     )
+
+
+def missing_cells(df: DataFrame, nan_text: bool = False) -> DataFrame:
+    """One row: ``rows``, ``missing`` cells and ``cells``, in one pass.
+
+    The same missing-cell rule as :func:`quality_counts`, summed row by row
+    with partial aggregation; no whole-row grouping is needed for it.
+    """
+    fields = df.schema.fields
+    per_row = F.lit(0).cast("long")
+    for f in fields:
+        per_row = per_row + missing_cell(f.name, f.dataType, nan_text).cast("long")
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(per_row), F.lit(0)).cast("long").alias("missing"),
+    ).withColumn("cells", F.col("rows") * F.lit(len(fields)))

@@ -198,3 +198,42 @@ def partitioner_name(df: DataFrame) -> str:
     part = df.rdd.partitioner
     return type(part).__name__ if part is not None else DEFAULT_PARTITIONER
 
+
+
+def partition_size_stats(stats: DataFrame) -> DataFrame:
+    """One row from :func:`partition_stats`: partition count and size summary.
+
+    ``PartitionsNumber``, ``MaxPartitionsSize``, ``MinPartitionsSize``,
+    ``AvgPartitionsSize`` (truncated mean, empty partitions included) and
+    ``EstimatedTotalSize``, the mean times the partition count as a double:
+    the size a job would plan for if every partition had the mean size.
+    """
+    b = F.col("bytes")
+    summary = stats.agg(
+        F.count(F.lit(1)).cast("long").alias("PartitionsNumber"),
+        F.max(b).alias("MaxPartitionsSize"),
+        F.min(b).alias("MinPartitionsSize"),
+        F.coalesce(F.sum(b), F.lit(0)).cast("long").alias("total"),
+    )
+    avg = int_div(F.col("total"), F.nullif(F.col("PartitionsNumber"), F.lit(0)))
+    return summary.select(
+        "PartitionsNumber",
+        "MaxPartitionsSize",
+        "MinPartitionsSize",
+        avg.alias("AvgPartitionsSize"),
+        (avg.cast("double") * F.col("PartitionsNumber").cast("double")).alias("EstimatedTotalSize"),
+    )
+
+
+def parallelism_report(stats: DataFrame, cores: int) -> DataFrame:
+    """One row from :func:`partition_stats`: partitions against ``cores``."""
+    n = F.count(F.lit(1)).cast("long")
+    counted = stats.agg(n.alias("PartitionsNumber"))
+    p = F.col("PartitionsNumber")
+    return counted.select(
+        p,
+        F.lit(cores).cast("long").alias("Cores"),
+        parallelism_state(p, cores).alias("STATE"),
+        parallelism_advice(p, cores).alias("PartStateRecommendation"),
+    )
+
