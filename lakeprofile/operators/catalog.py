@@ -20,6 +20,9 @@ COLUMN_SCHEMA = (
     "colName string, Coldescription string, dataType string, nullable boolean, isPartition boolean, "
     "isBucket boolean, ColdatabaseName string, ColTableName string, Colimportance bigint"
 )
+TABLE_COLUMN_SCHEMA = (
+    "name string, description string, dataType string, nullable boolean, isPartition boolean, isBucket boolean"
+)
 DESCRIBE_LABELS = {
     "Namespace Name": "databaseName",
     "Comment": "description",
@@ -149,6 +152,15 @@ def all_columns(spark: SparkSession, only: list[str] | None = None) -> DataFrame
     return spark.createDataFrame(rows, COLUMN_SCHEMA).dropDuplicates(["ColdatabaseName", "ColTableName", "colName"])
 
 
+def columns(spark: SparkSession, table: str) -> DataFrame:
+    """``name, description, dataType, nullable, isPartition, isBucket`` of one table or view."""
+    rows = [
+        (c.name, c.description, c.dataType, c.nullable, c.isPartition, c.isBucket)
+        for c in spark.catalog.listColumns(table)
+    ]
+    return spark.createDataFrame(rows, TABLE_COLUMN_SCHEMA)
+
+
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Extended table metadata as ``col_name, data_type, comment`` rows."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {table}")

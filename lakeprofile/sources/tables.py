@@ -62,6 +62,51 @@ def save_managed_table(
     return name
 
 
+def create_table_and_insert(
+    df: DataFrame,
+    database: str,
+    table: str,
+    location: str,
+    keys: list[str] | None = None,
+    comment: str | None = None,
+    properties: dict[str, str] | None = None,
+    fmt: str = "parquet",
+) -> str:
+    """Declare a table by DDL at ``location`` and insert the rows of ``df``.
+
+    The DDL names every column with its type, the format, the partition
+    columns (stored last), a comment and properties; the rows are then
+    inserted by position with ``insertInto``, each landing in its partition.
+    The table is external: its files live at ``location``, and an earlier
+    external table of the same name is unregistered first (its files are
+    left where they are).  A managed table of that name is never replaced.
+    """
+    keys = keys or []
+    spark = df.sparkSession
+    name = qualified(database, table)
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind} table; choose another name")
+        spark.sql(f"DROP TABLE {name}")
+    ordered = [f for f in df.schema.fields if f.name not in keys] + [df.schema[k] for k in keys]
+    parts = [
+        f"CREATE TABLE {name} (" + ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in ordered) + ")",
+        f"USING {fmt}",
+    ]
+    if keys:
+        parts.append("PARTITIONED BY (" + ", ".join(quote(k) for k in keys) + ")")
+    parts.append("LOCATION " + _string_literal(location))
+    if comment is not None:
+        parts.append("COMMENT " + _string_literal(comment))
+    if properties:
+        props = ", ".join(f"{_string_literal(k)} = {_string_literal(v)}" for k, v in properties.items())
+        parts.append(f"TBLPROPERTIES ({props})")
+    spark.sql(" ".join(parts))
+    df.select(*[col(f.name) for f in ordered]).write.insertInto(name)
+    return name
+
+
 def register_tables(
     spark: SparkSession,
     database: str,

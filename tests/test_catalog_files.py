@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import catalog, ordering
@@ -89,3 +90,59 @@ def test_dashboard(spark, sf0001):
     row = catalog_jobs.dashboard_summary(spark, sf0001).first()
     assert row.DBNB == len(catalog.database_names(spark))
     assert row.FilesNB >= 5 and row.ReportNB >= 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_csv_sinks_and_declared_table_read_back_what_was_written(spark, request, which):
+    import lakeprofile.plans as plans_pkg
+    from lakeprofile.plans import measures
+    from tests.helpers import duck, duck_rows, spark_rows, sql_file
+
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    cases = [
+        (file_jobs.sink_csv_append, measures.LISTING_PARTITION_DETAIL_SQL),
+        (file_jobs.sink_csv_overwrite, measures.LISTING_PARTITIONS_SQL),
+        (file_jobs.catalog_create_insert, sql_file(plans_pkg.__file__, "purchases_by_day")),
+    ]
+    for job, sql in cases:
+        got = job(spark, folder)
+        assert spark_rows(got) == duck_rows(con, sql, got.columns), job.__name__
+
+
+def test_csv_append_keeps_a_history(spark, sf001, tmp_path):
+    out = str(tmp_path / "detail")
+    once = file_jobs.sink_csv_append(spark, sf001, folder=out).count()
+    assert file_jobs.sink_csv_append(spark, sf001, folder=out).count() == 2 * once
+
+
+def test_catalog_table_stats_count_every_row(spark, sf001):
+    from tests.helpers import duck
+
+    con = duck(sf001)
+    stats = catalog_jobs.catalog_table_stats(spark, sf001).collect()
+    assert len(stats) == len(catalog_jobs.RAW_TABLES) + len(catalog_jobs.META_TABLES)
+    for r in stats:
+        assert r["rowCount"] == con.execute(f"SELECT count(*) FROM {r['name']}").fetchall()[0][0]
+        assert r["columnCount"] == len(con.execute(f"SELECT * FROM {r['name']} LIMIT 0").description)
+
+
+def test_catalog_columns_and_database_description(spark, sf001):
+    cols = catalog_jobs.catalog_columns(spark, sf001).collect()
+    assert [c["name"] for c in cols] == spark.read.parquet(f"{sf001}/shoppers.parquet").columns
+    desc = catalog_jobs.catalog_database_describe(spark, sf001).collect()
+    assert [d["databaseName"] for d in desc] == [catalog_jobs.RAW_DATABASE]
+    counts = catalog_jobs.dashboard_catalog_counts(spark, sf001).collect()[0]
+    assert counts["DBNB"] >= 2 and counts["TablesNB"] >= 12
+    names = {(t["database"], t["name"]) for t in catalog_jobs.catalog_all_tables(spark, sf001).collect()}
+    assert ("lake_raw", "purchases") in names and ("lake_meta", "is_tables") in names
+
+
+def test_file_listing_finds_every_table_file(spark, sf001):
+    import glob
+    import os
+
+    listed = file_jobs.source_file_listing(spark, sf001).where("path LIKE '%.parquet%'").collect()
+    stored = {os.path.basename(p) for p in glob.glob(os.path.join(sf001, "*.parquet"))}
+    assert {os.path.basename(r["path"].rstrip("/")) for r in listed} >= stored
+    assert all(r["length"] >= 0 for r in listed)
