@@ -115,16 +115,17 @@ def audit_stored_table(
     The partition list is exported as a CSV snapshot (a new snapshot folder
     per run, the latest being current), the report row is appended to the
     CSV history, and the enriched history is published.  Sizes are payload
-    bytes, measured in one scan; the key advice comes from one more
-    aggregate over the same table.
+    bytes; they and the distinct-value sketches of the key advice come from
+    one scan of the table.
     """
     stored = spark.table(table)
     folder = folder or report_folder(spark, "disk_partition_audit")
     write_csv(spark.sql(f"SHOW PARTITIONS {table}"), f"{folder}/partitions/{fresh_name()}", mode="errorifexists")
-    files = layout.table_files(stored, report_name, keys)
-    # One row per partition: kept so the report does not scan the table again.
-    stats = settle(layout.partition_stats(files, threshold))
-    advice = layout.key_choice_advice(layout.highest_cardinality_column(stored), keys)
+    # One scan gives the per-file bytes and the sketches of the key advice;
+    # it is kept so the report and the advice do not scan the table again.
+    scan = settle(layout.table_scan(stored, keys))
+    stats = layout.partition_stats(layout.scan_files(scan, report_name, keys), threshold)
+    advice = layout.key_choice_advice(layout.scan_cardinality(scan, stored.columns), keys)
     report = layout.partition_report(stats, threshold, keys=F.array(*[F.lit(k) for k in keys]))
     # The advice is one value for the table: attach it without a join.
     report = (
