@@ -144,8 +144,7 @@ def disk_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "disk_partition_audit")
     ensure_database(spark, SALES_DATABASE, location=f"{folder}/{SALES_DATABASE}.db")
     table = qualified(SALES_DATABASE, "purchases_by_item")
-    writers = spark.sparkContext.defaultParallelism
-    write_partitioned_table(load(spark, data_dir, "purchases"), table, ["itemId"], cluster=writers)
+    write_partitioned_table(load(spark, data_dir, "purchases"), table, ["itemId"], cluster=True)
     return audit_stored_table(spark, table, ["itemId"], "purchases_by_item")
 
 

@@ -7,11 +7,12 @@ where the job calls for it, and returns the report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeprofile.operators import profile, quality
 from lakeprofile.plans.common import default_sink, load, settle, spread
 from lakeprofile.sources.messages import MessageSink, publish_json
-from lakeprofile.sources.readers import SALES_SCHEMA, read_csv
+from lakeprofile.sources.readers import SALES_SCHEMA, input_location, read_csv
 from lakeprofile.sources.sinks import write_csv
 from lakeprofile.work import report_folder, table_path
 
@@ -48,6 +49,16 @@ def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_describe(load(spark, data_dir, "purchases"))
 
 
+def profile_describe_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max of each sales column, one row per column.
+
+    ``SrcName`` is the first input file of the table in sorted order, so
+    the summary says which stored file it describes.
+    """
+    sales = load(spark, data_dir, "purchases")
+    return profile.describe_columns(sales).withColumn("SrcName", F.lit(input_location(sales)))
+
+
 def profile_blank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the sales rows: values blank after trimming controls."""
     return profile.blank_counts(spread(load(spark, data_dir, "purchases")))

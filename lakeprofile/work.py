@@ -27,6 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            # Executors on other machines could not read a folder of this one.
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="lakeprofile-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -121,3 +121,13 @@ def test_describe_of_text_numbers(spark):
     assert math.isnan(nan.mean)
     one = profile.describe_columns(spark.createDataFrame([(5,)], "v bigint")).first()
     assert one.stddev is None and one["min"] == "5"
+
+
+def test_describe_by_column_matches_the_feed_and_names_its_file(spark, sf001):
+    from tests.helpers import spark_rows
+
+    cols = ["ColumnName", "count", "mean", "stddev", "min", "max"]
+    one = profiling.profile_describe_by_column(spark, sf001)
+    feed = profiling.describe_sources_feed(spark, sf001).where("SrcName = 'purchases'")
+    assert spark_rows(one, cols) == spark_rows(feed, cols)
+    assert {r["SrcName"] for r in one.collect()} == {spark.read.parquet(f"{sf001}/purchases.parquet").inputFiles()[0]}
