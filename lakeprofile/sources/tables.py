@@ -103,7 +103,11 @@ def create_table_and_insert(
         props = ", ".join(f"{_string_literal(k)} = {_string_literal(v)}" for k, v in properties.items())
         parts.append(f"TBLPROPERTIES ({props})")
     spark.sql(" ".join(parts))
-    df.select(*[col(f.name) for f in ordered]).write.insertInto(name)
+    rows = df.select(*[col(f.name) for f in ordered])
+    # Each partition value's rows meet in one writer (a hot value is split),
+    # so a folder gets few, large files instead of one per scan task.
+    rows = rows.hint("rebalance", *keys) if keys else rows
+    rows.write.insertInto(name)
     return name
 
 
