@@ -104,35 +104,28 @@ def databases_extended(spark: SparkSession, only: list[str] | None = None) -> Da
 def table_stats(spark: SparkSession, only: list[str] | None = None) -> DataFrame:
     """Each table once, with exact row count, column count and importance.
 
-    All row counts run as one plan: a union of one count per table.
+    All row counts run as one plan: every table's rows are tagged with the
+    table's name (no column is read), the tagged scans are unioned and
+    grouped once, so partial counts per task are the only rows shuffled.
+    A table without rows keeps its listing row with a count of 0.
     """
     rows = _table_rows(spark, only, temporary=False)
-    listing = spark.createDataFrame(rows, TABLE_SCHEMA)
-    names = [(r[1], r[0]) for r in rows]
-    if not names:
-        return listing.select(
-            "*",
-            F.lit(None).cast("long").alias("rowCount"),
-            F.lit(None).cast("long").alias("columnCount"),
-            F.lit(1).cast("long").alias("importance"),
-        )
-    counts = None
-    for db, name in names:
-        t = spark.table(f"{quote(db)}.{quote(name)}")
-        one = t.agg(F.count(F.lit(1)).alias("rowCount")).select(
-            F.lit(db).alias("database"),
-            F.lit(name).alias("name"),
-            "rowCount",
-            F.lit(len(t.columns)).cast("long").alias("columnCount"),
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return listing.join(counts, ["database", "name"]).select(
-        "name",
-        "database",
-        "description",
-        "tableType",
-        "isTemporary",
-        "rowCount",
+    listing = spark.createDataFrame(
+        [r + (len(spark.table(f"{quote(r[1])}.{quote(r[0])}").columns),) for r in rows],
+        TABLE_SCHEMA + ", columnCount bigint",
+    )
+    out = ["name", "database", "description", "tableType", "isTemporary"]
+    if not rows:
+        return listing.select(*out, F.lit(None).cast("long").alias("rowCount"), "columnCount", F.lit(1).cast("long").alias("importance"))
+    tagged = None
+    for name, db, *_ in rows:
+        one = spark.table(f"{quote(db)}.{quote(name)}").select(F.lit(db).alias("database"), F.lit(name).alias("name"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    counts = tagged.groupBy("database", "name").agg(F.count(F.lit(1)).alias("rowCount"))
+    # One listing row per catalog table: the broadcast is bounded by the catalog's size.
+    return counts.join(F.broadcast(listing), ["database", "name"], "right").select(
+        *out,
+        F.coalesce(F.col("rowCount"), F.lit(0)).cast("long").alias("rowCount"),
         "columnCount",
         F.lit(1).cast("long").alias("importance"),
     )

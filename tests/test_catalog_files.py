@@ -146,3 +146,11 @@ def test_file_listing_finds_every_table_file(spark, sf001):
     stored = {os.path.basename(p) for p in glob.glob(os.path.join(sf001, "*.parquet"))}
     assert {os.path.basename(r["path"].rstrip("/")) for r in listed} >= stored
     assert all(r["length"] >= 0 for r in listed)
+
+
+def test_table_stats_keep_empty_tables(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS stats_test LOCATION '{tmp_path}/stats_test.db'")
+    spark.range(0).selectExpr("id", "string(id) AS s").write.mode("overwrite").saveAsTable("stats_test.empty")
+    spark.range(7).write.mode("overwrite").saveAsTable("stats_test.seven")
+    got = {r.name: (r.rowCount, r.columnCount) for r in catalog.table_stats(spark, ["stats_test"]).collect()}
+    assert got == {"empty": (0, 2), "seven": (7, 1)}
