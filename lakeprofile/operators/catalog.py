@@ -171,20 +171,20 @@ def file_dictionary(spark: SparkSession, sources: list[tuple[str, DataFrame]]) -
 
     ``FileName`` (base name before its first dot), ``FileType`` (after its
     last dot), ``ColumnNumber``, ``LinesNumber`` (rows), ``URI`` and
-    ``creation_date`` (the day of cataloguing).  Rows per file come from one
-    union of per-file counts.
+    ``creation_date`` (the day of cataloguing).  Every source's rows are
+    tagged with their file (no data column is read), the tagged scans are
+    unioned and grouped once, so partial counts per task are all that is
+    shuffled.
     """
-    parts = []
+    tagged = None
     for _, df in sources:
-        per_file = df.select(F.col("_metadata.file_path").alias("URI"), F.col("_metadata.file_name").alias("f"))
-        parts.append(
-            per_file.groupBy("URI", "f").agg(F.count(F.lit(1)).alias("LinesNumber")).withColumn(
-                "ColumnNumber", F.lit(len(df.columns))
-            )
+        one = df.select(
+            F.col("_metadata.file_path").alias("URI"),
+            F.col("_metadata.file_name").alias("f"),
+            F.lit(len(df.columns)).alias("ColumnNumber"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        tagged = one if tagged is None else tagged.unionByName(one)
+    out = tagged.groupBy("URI", "f", "ColumnNumber").agg(F.count(F.lit(1)).alias("LinesNumber"))
     return out.select(
         F.substring_index("f", ".", 1).alias("FileName"),
         F.substring_index("f", ".", -1).alias("FileType"),
