@@ -61,3 +61,18 @@ def test_placed_sales_reconcile(spark, sf001):
     total = sizes.agg(F.sum("RecordSize").alias("b"), F.count(F.lit(1)).alias("n")).first()
     assert sum(r.rows for r in stats) == total.n and sum(r.bytes for r in stats) == total.b
     assert sorted(r.pid for r in stats) == list(range(8))
+
+
+@pytest.mark.parametrize("threshold,small", [(5, False), (6, False), (7, True)])
+def test_size_advice_on_both_sides_of_the_threshold(spark, threshold, small):
+    # Partition sizes 3 and 9 bytes: the truncated mean is 6.
+    stats = runtime.partition_size_stats(runtime.partition_stats(nums(spark), 2))
+    r = stats.select("*", runtime.size_advice(F.col("AvgPartitionsSize"), threshold).alias("advice")).first()
+    assert (r.PartitionsNumber, r.MaxPartitionsSize, r.MinPartitionsSize, r.AvgPartitionsSize) == (2, 9, 3, 6)
+    assert r.EstimatedTotalSize == 12.0
+    assert ("too small" in r.advice) == small
+
+
+def test_size_stats_count_empty_partitions(spark):
+    stats = runtime.partition_size_stats(runtime.partition_stats(nums(spark), 3)).first()
+    assert (stats.PartitionsNumber, stats.MinPartitionsSize, stats.AvgPartitionsSize) == (3, 0, 4)
