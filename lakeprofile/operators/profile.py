@@ -91,11 +91,24 @@ def value_counts(df: DataFrame) -> DataFrame:
     return long_form(df).groupBy("pos", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _finish(stats: DataFrame) -> DataFrame:
+def _exact_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Fold ``(keys..., v, n)`` value counts into one stats row per key."""
+    v, n = F.col("v"), F.col("n")
+    return counts.groupBy(*keys).agg(
+        F.sum(n).alias("RecordCount"),
+        F.count_if(n > 0).alias("UniqueValues"),
+        F.sum(F.when(v == "", n).otherwise(0)).alias("EmptyStrings"),
+        F.sum(F.when(v.isNull(), n).otherwise(0)).alias("NullValues"),
+        F.sum(F.when(digits_only(v), n).otherwise(0)).alias("Digits"),
+        F.max(F.when(n > 0, text_length(v)).otherwise(0)).alias("MaxLength"),
+    )
+
+
+def _finish(stats: DataFrame, lead: tuple[str, ...] = ("pos",), tail: tuple[str, ...] = ()) -> DataFrame:
     """Derive the percentages and put the report columns in order."""
     n = F.col("RecordCount")
     return stats.select(
-        "pos",
+        *lead,
         "ColumnName",
         "RecordCount",
         "UniqueValues",
@@ -105,6 +118,7 @@ def _finish(stats: DataFrame) -> DataFrame:
         percent_one_decimal(F.col("Digits"), n).alias("PercentNumeric"),
         percent_one_decimal(F.col("NullValues") + F.col("EmptyStrings"), n).alias("PercentMissing"),
         F.col("MaxLength").cast("int").alias("MaxLength"),
+        *tail,
     )
 
 
@@ -128,19 +142,7 @@ def column_profile(df: DataFrame, exact: bool = True, lg_k: int = SKETCH_LG_K) -
     counts = value_counts(df)
     # One zero-weight row per column keeps columns of an empty table visible.
     zero = names.select("pos", F.lit(None).cast("string").alias("v"), F.lit(0).cast("long").alias("n"))
-    v, n = F.col("v"), F.col("n")
-    stats = (
-        counts.unionByName(zero)
-        .groupBy("pos")
-        .agg(
-            F.sum(n).alias("RecordCount"),
-            F.count_if(n > 0).alias("UniqueValues"),
-            F.sum(F.when(v == "", n).otherwise(0)).alias("EmptyStrings"),
-            F.sum(F.when(v.isNull(), n).otherwise(0)).alias("NullValues"),
-            F.sum(F.when(digits_only(v), n).otherwise(0)).alias("Digits"),
-            F.max(F.when(n > 0, text_length(v)).otherwise(0)).alias("MaxLength"),
-        )
-    )
+    stats = _exact_stats(counts.unionByName(zero), ["pos"])
     # ``names`` holds one row per column, so broadcasting it is bounded.
     return _finish(stats.join(F.broadcast(names), "pos")).orderBy("pos").drop("pos")
 
@@ -183,30 +185,35 @@ def _empty(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
 
 
-def tag_source(report: DataFrame, source_name: str, location: str | None = None) -> DataFrame:
-    """Tag a report's rows with the source they describe.
-
-    ``SourceName`` goes first; ``locationFile`` (the file or folder read) is
-    added last when given.
-    """
-    out = report.select(F.lit(source_name).alias("SourceName"), *[F.col(c) for c in report.columns])
-    if location is not None:
-        out = out.withColumn("locationFile", F.lit(location))
-    return out
-
-
-def profile_sources(sources: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def profile_sources(sources: list[tuple[str, DataFrame, str | None]]) -> DataFrame:
     """Profile several sources into one feed tagged by source.
 
-    ``sources`` holds ``(name, frame, location)`` triples.  The sources
-    are profiled as one plan (a union of per-source profiles), so one job
-    runs them all.
+    ``sources`` holds ``(name, frame, location)`` triples.  The long forms
+    of all sources, tagged with the source's place in the list, are unioned
+    and grouped together, so one value shuffle serves every source.  Rows
+    follow the sources' order, then column order; ``SourceName`` goes first
+    and ``locationFile`` (the file or folder read) last when any source
+    has a location.
     """
-    parts = [tag_source(column_profile(df), name, location) for name, df, location in sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = sources[0][1].sparkSession
+    longs, names = [], []
+    for src, (name, df, location) in enumerate(sources):
+        longs.append(long_form(df).select(F.lit(src).alias("src"), "pos", "v"))
+        names += [(src, i, f.name, name, location) for i, f in enumerate(df.schema.fields)]
+    tagged = longs[0]
+    for part in longs[1:]:
+        tagged = tagged.unionByName(part)
+    catalog = spark.createDataFrame(
+        names, "src int, pos int, ColumnName string, SourceName string, locationFile string"
+    )
+    counts = tagged.groupBy("src", "pos", "v").agg(F.count(F.lit(1)).alias("n"))
+    # One zero-weight row per column keeps columns of empty sources visible.
+    zero = catalog.select("src", "pos", F.lit(None).cast("string").alias("v"), F.lit(0).cast("long").alias("n"))
+    stats = _exact_stats(counts.unionByName(zero), ["src", "pos"])
+    tail = ("locationFile",) if any(location is not None for _, _, location in sources) else ()
+    # ``catalog`` holds one row per column of each source: its broadcast is bounded.
+    report = _finish(stats.join(F.broadcast(catalog), ["src", "pos"]), lead=("src", "pos", "SourceName"), tail=tail)
+    return report.orderBy("src", "pos").drop("src", "pos")
 
 
 def column_measures(df: DataFrame, measures: dict) -> DataFrame:
