@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeprofile.operators import catalog, ordering
 from lakeprofile.plans import catalog as catalog_jobs
