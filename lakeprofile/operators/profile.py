@@ -122,6 +122,17 @@ def _finish(stats: DataFrame, lead: tuple[str, ...] = ("pos",), tail: tuple[str,
     )
 
 
+def _in_column_order(report: DataFrame, *keys: str) -> DataFrame:
+    """Sort a report of one row per column by ``keys`` and drop them.
+
+    The report is bounded by the number of columns, so it is sorted in one
+    task: no range exchange and no sampling job for a handful of rows.
+    ``coalesce`` narrows only the stage after the last shuffle; the value
+    aggregation before it keeps all its tasks.
+    """
+    return report.coalesce(1).sortWithinPartitions(*keys).drop(*keys)
+
+
 def column_profile(df: DataFrame, exact: bool = True, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Profile every column of ``df``: one report row per column.
 
@@ -144,7 +155,7 @@ def column_profile(df: DataFrame, exact: bool = True, lg_k: int = SKETCH_LG_K) -
     zero = names.select("pos", F.lit(None).cast("string").alias("v"), F.lit(0).cast("long").alias("n"))
     stats = _exact_stats(counts.unionByName(zero), ["pos"])
     # ``names`` holds one row per column, so broadcasting it is bounded.
-    return _finish(stats.join(F.broadcast(names), "pos")).orderBy("pos").drop("pos")
+    return _in_column_order(_finish(stats.join(F.broadcast(names), "pos")), "pos")
 
 
 def approx_column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -178,7 +189,7 @@ def approx_column_profile(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
     if not fields:
         return _empty(df)
-    return _finish(wide.select(F.inline(rows))).orderBy("pos").drop("pos")
+    return _in_column_order(_finish(wide.select(F.inline(rows))), "pos")
 
 
 def _empty(df: DataFrame) -> DataFrame:
@@ -213,7 +224,7 @@ def profile_sources(sources: list[tuple[str, DataFrame, str | None]]) -> DataFra
     tail = ("locationFile",) if any(location is not None for _, _, location in sources) else ()
     # ``catalog`` holds one row per column of each source: its broadcast is bounded.
     report = _finish(stats.join(F.broadcast(catalog), ["src", "pos"]), lead=("src", "pos", "SourceName"), tail=tail)
-    return report.orderBy("src", "pos").drop("src", "pos")
+    return _in_column_order(report, "src", "pos")
 
 
 def column_measures(df: DataFrame, measures: dict) -> DataFrame:
