@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeprofile.functions.expressions import col, quote
 
@@ -62,6 +63,17 @@ def save_managed_table(
     return name
 
 
+def ddl_type(data_type: T.DataType) -> str:
+    """A type as DDL text, with nested struct field names quoted."""
+    if isinstance(data_type, T.StructType):
+        return "struct<" + ", ".join(f"{quote(f.name)}: {ddl_type(f.dataType)}" for f in data_type.fields) + ">"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{ddl_type(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{ddl_type(data_type.keyType)}, {ddl_type(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
 def create_table_and_insert(
     df: DataFrame,
     database: str,
@@ -91,7 +103,7 @@ def create_table_and_insert(
         spark.sql(f"DROP TABLE {name}")
     ordered = [f for f in df.schema.fields if f.name not in keys] + [df.schema[k] for k in keys]
     parts = [
-        f"CREATE TABLE {name} (" + ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in ordered) + ")",
+        f"CREATE TABLE {name} (" + ", ".join(f"{quote(f.name)} {ddl_type(f.dataType)}" for f in ordered) + ")",
         f"USING {fmt}",
     ]
     if keys:
@@ -106,7 +118,7 @@ def create_table_and_insert(
     rows = df.select(*[col(f.name) for f in ordered])
     # Each partition value's rows meet in one writer (a hot value is split),
     # so a folder gets few, large files instead of one per scan task.
-    rows = rows.hint("rebalance", *keys) if keys else rows
+    rows = rows.hint("rebalance", *[col(k) for k in keys]) if keys else rows
     rows.write.insertInto(name)
     return name
 

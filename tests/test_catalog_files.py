@@ -153,3 +153,19 @@ def test_table_stats_keep_empty_tables(spark, tmp_path):
     spark.range(7).write.mode("overwrite").saveAsTable("stats_test.seven")
     got = {r.name: (r.rowCount, r.columnCount) for r in catalog.table_stats(spark, ["stats_test"]).collect()}
     assert got == {"empty": (0, 2), "seven": (7, 1)}
+
+
+def test_declared_table_takes_odd_names_and_nested_types(spark, tmp_path):
+    from lakeprofile.sources.tables import create_table_and_insert
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS ddl_test LOCATION '{tmp_path}/ddl_test.db'")
+    schema = "`id x` bigint, `a.b` struct<`f g`: string, n: array<int>>, m map<string, double>, `k-ey` string"
+    rows = [(1, ("v", [1, 2]), {"x": 1.5}, "p"), (2, None, None, None), (3, ("w", []), {}, "")]
+    df = spark.createDataFrame(rows, schema)
+    name = create_table_and_insert(df, "ddl_test", "odd", str(tmp_path / "odd"), keys=["k-ey"], comment="it's odd")
+    back = spark.table(name)
+    assert back.columns == ["id x", "a.b", "m", "k-ey"]
+    got = {r["id x"]: r for r in back.collect()}
+    assert got[1]["a.b"]["f g"] == "v" and got[1]["m"] == {"x": 1.5} and got[1]["k-ey"] == "p"
+    # Null and "" partition values share the default partition and read back as null.
+    assert got[2]["k-ey"] is None and got[3]["k-ey"] is None
