@@ -41,3 +41,30 @@ def test_one_pass_measures_agree_with_the_exact_profile(spark, rows, parts):
         assert pct[name] == exact[name][4:]
         values = [r[0 if name == "a" else 1] for r in rows]
         assert digits[name] == (sum(1 for v in values if v is not None and v != "" and all(c.isdecimal() for c in v)),)
+
+
+QUALITY_ROWS = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.just(""), st.sampled_from(["a", "b"])),
+        st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 1.5])),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=2)),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=QUALITY_ROWS, parts=st.integers(min_value=1, max_value=4))
+def test_one_pass_missing_cells_agree_with_the_row_groups(spark, rows, parts):
+    from lakeprofile.operators import quality
+
+    df = spark.createDataFrame(rows, "s string, d double, i int").repartition(parts)
+    one = quality.missing_cells(df).first()
+    grouped = quality.quality_counts(df).first()
+    expected = sum(
+        (s is None or s == "") + (d is None or d != d) + (i is None) for s, d, i in rows
+    )
+    assert one["missing"] == grouped["missing"] == expected
+    assert one["rows"] == grouped["rows"] == len(rows)
+    distinct = {(s, "nan" if d is not None and d != d else d, i) for s, d, i in rows}
+    assert grouped["duplicates"] == len(rows) - len(distinct)
