@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprofile.llm.components import components
+from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
 from lakeprofile.llm.shared import stored
 from lakeprofile.llm.wordhash import mix, small_batches, window_hashes, word_hashes
 
@@ -63,15 +64,8 @@ def token_keys(tokens: np.ndarray, buckets: int) -> np.ndarray:
     return ((tokens >> np.uint64(33)) % np.uint64(buckets)) << np.uint64(32) | tokens & np.uint64(0xFFFFFFFF)
 
 
-def per_document(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    order = np.argsort(ids, kind="stable")
-    ids, keys = ids[order], keys[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)])
-    return ids[cuts], [x.tobytes() for x in np.split(keys, cuts[1:])] if len(ids) else []
-
-
 def frequent_tokens(texts: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Packed keys of the frequent tokens of each document: (id, keys), several rows a document.
+    """Keys of the frequent tokens of each document, as (id, marks) with 64-bit marks.
 
     A batch sends a token's first FREQUENT places at most; if it has that many
     itself, its documents are told at once.
@@ -89,9 +83,7 @@ def frequent_tokens(texts: DataFrame, size: int, buckets: int) -> DataFrame:
             counts = np.diff(np.r_[starts, len(keys)])
             nth = np.arange(len(keys)) - np.repeat(starts, counts)
             many = np.repeat(counts >= FREQUENT, counts)
-            told, packed = per_document(ids[many], keys[many])
-            if len(told):
-                yield pa.record_batch({"bucket": pa.array(told % buckets, pa.int32()), "ids": pa.array([x.tobytes() for x in told], pa.binary()), "keys": pa.array(packed, pa.binary()), "settled": pa.array([True] * len(told))})
+            yield pa.record_batch({"bucket": pa.array([int(keys[0]) >> 32], pa.int32()), "ids": [pack(ids[many])], "keys": [keys[many].tobytes()], "settled": [True]})
             sent = nth < FREQUENT
             keys, ids = keys[sent], ids[sent]
             deal = (keys >> np.uint64(32)).astype(np.int32)
@@ -99,22 +91,20 @@ def frequent_tokens(texts: DataFrame, size: int, buckets: int) -> DataFrame:
             order = np.lexsort((ids, deal))
             keys, ids, deal = keys[order].astype(np.uint32), ids[order], deal[order]
             cuts = np.flatnonzero(np.r_[True, deal[1:] != deal[:-1]])
-            steps = [np.diff(x, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.split(ids, cuts[1:])]
-            yield pa.record_batch({"bucket": deal[cuts], "ids": pa.array(steps, pa.binary()), "keys": pa.array([x.tobytes() for x in np.split(keys, cuts[1:])], pa.binary()), "settled": pa.array([False] * len(cuts))})
+            yield pa.record_batch({"bucket": deal[cuts], "ids": pa.array([pack(x) for x in np.split(ids, cuts[1:])], pa.binary()), "keys": pa.array([x.tobytes() for x in np.split(keys, cuts[1:])], pa.binary()), "settled": pa.array([False] * len(cuts))})
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         known, open_ = table.filter(table["settled"]), table.filter(pa.compute.invert(table["settled"]))
-        ids, packed = np.frombuffer(b"".join(known["ids"].to_pylist()), dtype=np.int64), known["keys"].to_pylist()
-        if open_.num_rows:
-            keys = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in open_["keys"].to_pylist()])
-            places = np.concatenate([np.cumsum(np.ascontiguousarray(np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()) for x in open_["ids"].to_pylist()])
-            _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-            many = counts[which] >= FREQUENT
-            more, found = per_document(places[many], keys[many].astype(np.uint64) | np.uint64(key[0].as_py() << 32))
-            ids, packed = np.r_[ids, more], packed + found
-        return pa.table({"id": pa.array(ids, pa.int64()), "keys": pa.array(packed, pa.binary())})
+        keys = np.frombuffer(b"".join(open_["keys"].to_pylist()), dtype=np.uint32)
+        places = unpack_all(open_["ids"], np.int64)
+        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        many = counts[which] >= FREQUENT
+        found = keys[many].astype(np.uint64) | np.uint64(key[0].as_py() << 32)
+        told = np.frombuffer(b"".join(known["keys"].to_pylist()), dtype=np.uint64)
+        return deal_marks(np.r_[unpack_all(known["ids"], np.int64), places[many]], np.r_[told, found], buckets)
 
-    return texts.mapInArrow(blocks, "bucket int, ids binary, keys binary, settled boolean").groupBy("bucket").applyInArrow(count, "id long, keys binary")
+    dealt = texts.mapInArrow(blocks, "bucket int, ids binary, keys binary, settled boolean")
+    return gather_marks(dealt.groupBy("bucket").applyInArrow(count, MARKS), np.uint64)
 
 
 def index_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +137,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of each document: the size and digest of its set, its index entries and parities."""
     buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_tokens(texts, size, buckets).groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    frequent = frequent_tokens(texts, size, buckets).withColumnRenamed("marks", "keys")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -158,7 +148,7 @@ def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 if not len(own):
                     out.append((0, None, None, None, None))
                     continue
-                many = np.isin(keys[bounds[i] : bounds[i + 1]], np.frombuffer(b"".join(known), dtype=np.uint64)) if known else np.zeros(len(own), dtype=bool)
+                many = np.isin(keys[bounds[i] : bounds[i + 1]], np.frombuffer(known, dtype=np.uint64)) if known else np.zeros(len(own), dtype=bool)
                 rare, pairs = index_entries(own, many, percent)
                 digest = np.array([np.bitwise_xor.reduce(own), mix(own).sum()], dtype=np.uint64).tobytes()
                 out.append((len(own), digest, rare.tobytes(), pairs.tobytes(), parity(own)))

@@ -22,25 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
 from lakeprofile.llm.wordhash import WINDOW_BASES, small_batches, text_bytes, window_hashes, word_hashes, word_spans
 
-def pack(values: np.ndarray) -> bytes:
-    """Integers as bytes, each after the difference to the one before, like bytes together.
-
-    Sorted or slowly growing numbers become mostly zero bytes, which the
-    compression of the shuffle removes.
-    """
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    """The integers that ``pack`` stored."""
-    width = np.dtype(kind).itemsize
-    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
-    return np.cumsum(steps, dtype=kind)
-
-
 def earlier_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark, by position, the first place of every key and the places after it.
 
@@ -59,16 +43,8 @@ def earlier_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tup
     return first, later
 
 
-def marks(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """For each document the packed starts of its windows to remove."""
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]][: len(ids)])
-    return ids[cuts], [pack(x) for x in np.split(starts, cuts[1:])] if len(ids) else []
-
-
 def find_repeats(documents: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:
-    """Packed starts of the windows to remove, as (id, starts) with one row or more for a document."""
+    """Starts of the windows to remove, as (id, marks) with one row a document and 32-bit marks."""
     spark = documents.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -83,16 +59,8 @@ def find_repeats(documents: DataFrame, window: int, id_column: str, text_column:
             ids = batch.column("id").to_numpy()[row]
             starts = (at - bounds[row]).astype(np.int32)
             first, later = earlier_copies(keys, ids, starts)
-            done, packed = marks(ids[later], starts[later])
-            if len(done):
-                yield pa.record_batch(
-                    {
-                        "bucket": pa.array(done % buckets, pa.int32()),
-                        "ids": pa.array([int(x).to_bytes(8, "little", signed=True) for x in done], pa.binary()),
-                        "starts": pa.array(packed, pa.binary()),
-                        "keys": pa.nulls(len(done), pa.binary()),
-                    }
-                )
+            # Places settled within the batch travel in one row without keys.
+            yield pa.record_batch({"bucket": pa.array([int(deal[0])], pa.int32()), "ids": [pack(ids[later])], "starts": [pack(starts[later])], "keys": pa.nulls(1, pa.binary())})
             keep = np.flatnonzero(first)
             keep = keep[np.argsort(deal[keep], kind="stable")]
             cuts = np.flatnonzero(np.r_[True, np.diff(deal[keep]) > 0])
@@ -101,29 +69,21 @@ def find_repeats(documents: DataFrame, window: int, id_column: str, text_column:
                 {
                     "bucket": pa.array(deal[keep[cuts]], pa.int32()),
                     "ids": pa.array([pack(ids[x]) for x in parts], pa.binary()),
-                    "starts": pa.array([starts[x].view(np.uint8).reshape(-1, 4).T.tobytes() for x in parts], pa.binary()),
+                    "starts": pa.array([pack(starts[x]) for x in parts], pa.binary()),
                     "keys": pa.array([keys[x].tobytes() for x in parts], pa.binary()),
                 }
             )
 
     def settle(table: pa.Table) -> pa.Table:
-        known = table.filter(table["keys"].is_null())
-        entries = table.filter(table["keys"].is_valid())
-        out_ids = [np.frombuffer(b"".join(known["ids"].to_pylist()), dtype=np.int64)]
-        out_starts = known["starts"].to_pylist()
-        if entries.num_rows:
-            keys = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in entries["keys"].to_pylist()])
-            ids = np.concatenate([unpack(x, np.int64) for x in entries["ids"].to_pylist()])
-            starts = np.concatenate([np.ascontiguousarray(np.frombuffer(x, dtype=np.uint8).reshape(4, -1).T).view(np.int32).ravel() for x in entries["starts"].to_pylist()])
-            _, later = earlier_copies(keys, ids, starts)
-            done, packed = marks(ids[later], starts[later])
-            out_ids.append(done)
-            out_starts += packed
-        return pa.table({"id": pa.array(np.concatenate(out_ids), pa.int64()), "starts": pa.array(out_starts, pa.binary())})
+        known, entries = table.filter(table["keys"].is_null()), table.filter(table["keys"].is_valid())
+        keys = np.frombuffer(b"".join(entries["keys"].to_pylist()), dtype=np.uint64)
+        ids, starts = unpack_all(entries["ids"], np.int64), unpack_all(entries["starts"], np.int32)
+        _, later = earlier_copies(keys, ids, starts)
+        return deal_marks(np.r_[unpack_all(known["ids"], np.int64), ids[later]], np.r_[unpack_all(known["starts"], np.int32), starts[later]], buckets)
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     dealt = texts.mapInArrow(blocks, "bucket int, ids binary, starts binary, keys binary")
-    return dealt.groupBy("bucket").applyInArrow(settle, "id long, starts binary")
+    return gather_marks(dealt.groupBy("bucket").applyInArrow(settle, MARKS), np.int32)
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -137,7 +97,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     share an id are judged alike.  Columns of these two names are replaced.
     """
     found = find_repeats(documents, window, id_column, text_column)
-    found = found.groupBy("id").agg(F.collect_list("starts").alias("_starts")).withColumnRenamed("id", "_id")
+    found = found.select(F.col("id").alias("_id"), F.col("marks").alias("_starts"))
     kept = documents.drop("n_words", "n_removed")
     joined = kept.join(found, F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
@@ -153,11 +113,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
                     continue
                 a, b = rows[i], rows[i + 1]
                 change = np.zeros(b - a + 1, dtype=np.int32)
-                for x in packed:
-                    at = unpack(x, np.int32)
-                    at = at[at + window <= b - a]
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + window, -1)
+                at = np.frombuffer(packed, dtype=np.int32)
+                at = at[at + window <= b - a]
+                np.add.at(change, at, 1)
+                np.add.at(change, at + window, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed[i] = gone.sum()
                 # A kept word takes the white space up to the next word along.
