@@ -8,14 +8,18 @@ then many times faster than encoding them again, and the result is the same.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Places where a text may be cut: before one space or line feed between words.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: A word and the ASCII punctuation after it, without the apostrophe of contractions.
 WORD_AND_MARKS = re.compile(r"(\s?[^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
+#: Words that may stand in one text with a bar after each and keep their ids.
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 RUNS = ("  ", "\n\n", " \n", "\n ")
 
 
@@ -38,31 +42,58 @@ class WordEncoder:
         split = {w: m.groups() for w in words if (m := WORD_AND_MARKS.fullmatch(w))}
         parts = {p for w in words for p in split.get(w, (w,))}
         new = [p for p in parts if p not in self.known]
+        plain = [p for p in new if LETTERS.fullmatch(p)]
+        for a in range(0, len(plain), 1000):
+            self._learn_together(plain[a : a + 1000])
+        new = [p for p in new if p not in self.known]
         for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[p] = b"".join([i.to_bytes(4, "little") for i in e.ids])
+            self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
         for w, (stem, marks) in split.items():
             self.known[w] = self.known[stem] + self.known[marks]
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode many words as one text, which costs half as much as one by one."""
+        bar = self.tokenizer.encode("|", add_special_tokens=False).ids
+        ids = np.array(self.tokenizer.encode_batch_fast(["|".join(words) + "|"], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(ids == bar[0]).tolist() if len(bar) == 1 else []
+        if len(ends) == len(words):
+            packed, at = ids.tobytes(), 0
+            for word, end in zip(words, ends):
+                self.known[word] = packed[4 * at : 4 * end]
+                at = end + 1
+
+    @staticmethod
+    def words(text: str) -> list[str]:
+        """The text cut at places where its ids are cut too; nothing is left out."""
+        if any(run in text for run in RUNS) or text[:1] in " \n" or text[-1:] in " \n":
+            return BETWEEN_WORDS.split(text) if text else []
+        # Each word keeps the space before it, or the line feed.
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return [first, *[w if w[0] == "\n" else " " + w for w in rest]]
+
+    def encode_many(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null is empty text.  New words of many texts are learned together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self.words(text or ""))
+            size += len(held[-1])
+            if size > 200_000:
+                yield from self._join(held)
+                held, size = [], 0
+        yield from self._join(held)
+
+    def _join(self, held: list[list[str]]) -> list[bytes]:
+        every = set().union(*held)
+        new = {w for w in every if w not in self.known}
+        if new:
+            self._learn(new)
+            if not all(w in self.known for w in every):  # forgotten to make room
+                self._learn(every)
+        return [b"".join([self.known[w] for w in words]) for words in held]
+
     def encode(self, text: str | None) -> bytes:
-        """The ids of one text; null is empty text."""
-        if not text:
-            return b""
-        if any(run in text for run in RUNS) or text[0] in " \n":
-            words = BETWEEN_WORDS.split(text)
-        else:
-            # Each word keeps the space before it, or the line feed.
-            first, *rest = text.replace("\n", " \n").split(" ")
-            words = [first, *[w if w[0] == "\n" else " " + w for w in rest if w]]
-            if text[-1] in " \n":
-                words = BETWEEN_WORDS.split(text)
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            if not all(w in known for w in words):  # forgotten to make room
-                self._learn(set(words))
-            return b"".join([known[w] for w in words])
+        """The ids of one text."""
+        return next(self.encode_many([text]))
 
 
 @lru_cache(maxsize=2)

@@ -59,13 +59,13 @@ def write_ids(documents: DataFrame, tokenizer: str, end_id: int, folder: str, id
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer).encode_many, end_id.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         path, index, at, out = f"{folder}/{uuid.uuid4().hex}.ids", [], 0, None
         for batch in small_batches(batches, "text"):
             out = out or create(path)
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + end
+            for doc, ids in zip(batch.column("id").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
+                ids += end
                 frame = pack(ids)
                 out.write(frame)
                 index.append((doc, at, len(frame), len(ids) // 4))

@@ -31,11 +31,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer).encode_many, end_id.to_bytes(4, "little")
         for batch in small_batches(batches, "text"):
             rows = []
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + end
+            for doc, ids in zip(batch.column("id").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
+                ids += end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
