@@ -105,9 +105,11 @@ def distinct_estimate(v: Column, lg_k: int = SKETCH_LG_K) -> Column:
     """HyperLogLog estimate of the distinct non-null values of ``v``.
 
     Uses the DataSketches HLL aggregate, whose sketch is updated in place;
-    the estimate is 0 for no values.
+    the estimate is 0 for no values.  The sketch leaves empty text out, so
+    that is counted apart.
     """
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0)).cast("long")
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)), F.lit(0)).cast("long")
+    return estimate + F.coalesce(F.max((v.cast("string") == "").cast("long")), F.lit(0))
 
 
 def text_length(v: Column) -> Column:

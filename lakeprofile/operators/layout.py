@@ -274,7 +274,9 @@ def partition_report(
         F.min("bytes").alias("minp"),
         F.count_if(F.col("bytes") < threshold).alias("small"),
     )
-    key_list = keys if keys is not None else key_names(F.col("p").getItem(0).getField("partitionKey"))
+    # A file in the table's root has no keys; any other partition names them.
+    keyed = F.filter("p", lambda x: x.getField("partitionKey") != "")
+    key_list = keys if keys is not None else key_names(F.coalesce(F.get(keyed, F.lit(0)), F.get("p", F.lit(0))).getField("partitionKey"))
     over = F.col("small") > 2
     return tables.select(
         "TableName",

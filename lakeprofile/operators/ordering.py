@@ -7,20 +7,17 @@ their order within the file.  A row's serial number is therefore
 
 Only the per-file row counts (one small row per file) go through a window;
 the data itself is never sorted or gathered into one task.  The per-file
-offsets are broadcast when the number of files is known to be small enough,
-and joined with an ordinary shuffle join otherwise.
+offsets are broadcast: one row a file of about 200 bytes, which is about
+160 MB for the 780,000 files of 128 MB that make up 100 TB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprofile.sources.readers import stored_order
 
-# Largest number of files whose offsets are broadcast (about 200 bytes each).
-BROADCAST_FILE_LIMIT = 200_000
-
 
 def _file_offsets(located: DataFrame) -> DataFrame:
     counts = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
@@ -34,10 +31,7 @@ def number_in_stored_order(df: DataFrame, name: str = "n") -> DataFrame:
     ``df`` must be a file-source scan (it needs the ``_metadata`` column).
     """
     located = stored_order(df)
-    offsets = _file_offsets(located)
-    if len(df.inputFiles()) <= BROADCAST_FILE_LIMIT:
-        offsets = F.broadcast(offsets)
-    joined = located.join(offsets, "__file")
+    joined = located.join(F.broadcast(_file_offsets(located)), "__file")
     return joined.select(
         (F.col("__offset") + F.col("__row") + F.lit(1)).cast("long").alias(name),
         *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns],
@@ -57,25 +51,3 @@ def preview(df: DataFrame, rows: int = 20, name: str = "pos") -> DataFrame:
         F.row_number().over(w).cast("int").alias(name),
         *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns],
     )
-
-
-def number_rows(df: DataFrame, order: list[Column], name: str = "n") -> DataFrame:
-    """Serial numbers in any total ``order`` without a single-task window.
-
-    Rows are range-partitioned and sorted by ``order``; each partition counts
-    its rows, the (few) partition counts give offsets, and a row's number is
-    its partition's offset plus its place inside the partition.
-    """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
-    w_first = tagged.groupBy("__pid").agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__rows"))
-    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = w_first.select("__pid", "__first", F.coalesce(F.sum("__rows").over(w), F.lit(0)).alias("__offset"))
-    # One row per partition: the broadcast is bounded by the partition count.
-    joined = tagged.join(F.broadcast(offsets), "__pid")
-    return joined.select(
-        (F.col("__offset") + F.col("__mid") - F.col("__first") + F.lit(1)).cast("long").alias(name),
-        *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns],
-    )

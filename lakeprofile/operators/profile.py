@@ -29,6 +29,7 @@ from lakeprofile.functions.expressions import (
     percent_one_decimal,
     text_length,
 )
+from lakeprofile.sources.messages import JSON_OPTIONS
 
 PROFILE_SCHEMA = T.StructType(
     [
@@ -58,7 +59,7 @@ def value_text(name: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(c)
+        return F.to_json(c, JSON_OPTIONS)
     if isinstance(data_type, T.BinaryType):
         return F.hex(c)
     return c.cast("string")
@@ -311,7 +312,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
     def text(c: Column, dt: T.DataType) -> Column:
         if isinstance(dt, (T.ArrayType, T.StructType)):
-            return F.to_json(c)
+            return F.to_json(c, JSON_OPTIONS)
         return c.cast("string")
 
     rows = F.array(

@@ -304,33 +304,32 @@ def foreign_keys(views: Views) -> DataFrame:
         ),
         ["CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_SCHEMA", "TABLE_NAME"],
     ).where(user_schema(F.col("CONSTRAINT_SCHEMA")))
-    unique_keys = kcu.join(
-        tc.where(F.col("CONSTRAINT_TYPE").isin("PRIMARY KEY", "UNIQUE")).select(
-            "CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_SCHEMA", "TABLE_NAME", "CONSTRAINT_TYPE"
-        ),
-        ["CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_SCHEMA", "TABLE_NAME"],
-    ).select(
-        F.col("CONSTRAINT_CATALOG").alias("u_catalog"),
-        F.col("CONSTRAINT_SCHEMA").alias("u_schema"),
-        F.col("CONSTRAINT_NAME").alias("u_name"),
-        F.col("TABLE_SCHEMA").alias("u_table_schema"),
-        F.col("TABLE_NAME").alias("u_table"),
-        F.col("COLUMN_NAME").alias("u_column"),
-        (F.col("CONSTRAINT_TYPE") == "PRIMARY KEY").alias("u_primary"),
-    )
-    on = (
-        (fk["REFERENCED_TABLE_SCHEMA"] == unique_keys["u_table_schema"])
-        & (fk["REFERENCED_TABLE_NAME"] == unique_keys["u_table"])
-        & (fk["REFERENCED_COLUMN_NAME"] == unique_keys["u_column"])
+    # A foreign key refers to the unique key over the same columns in the same order.
+    columns = lambda name: F.transform(F.array_sort(F.collect_list(F.struct("ORDINAL_POSITION", name))), lambda x: x.getField(name))
+    own = ["CONSTRAINT_CATALOG", "CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_NAME", "REFERENCED_TABLE_NAME"]
+    referring = fk.groupBy(*own, "REFERENCED_TABLE_SCHEMA").agg(columns("REFERENCED_COLUMN_NAME").alias("columns"))
+    keyed = ["CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_SCHEMA", "TABLE_NAME"]
+    unique = tc.where(F.col("CONSTRAINT_TYPE").isin("PRIMARY KEY", "UNIQUE")).select(*keyed, "CONSTRAINT_TYPE")
+    unique_keys = (
+        kcu.join(unique, keyed)
+        .groupBy("CONSTRAINT_CATALOG", *keyed, "CONSTRAINT_TYPE")
+        .agg(columns("COLUMN_NAME").alias("columns"))
+        .select(
+            F.col("TABLE_SCHEMA").alias("REFERENCED_TABLE_SCHEMA"),
+            F.col("TABLE_NAME").alias("REFERENCED_TABLE_NAME"),
+            "columns",
+            F.col("CONSTRAINT_CATALOG").alias("u_catalog"),
+            F.col("CONSTRAINT_SCHEMA").alias("u_schema"),
+            F.col("CONSTRAINT_NAME").alias("u_name"),
+            (F.col("CONSTRAINT_TYPE") == "PRIMARY KEY").alias("u_primary"),
+        )
     )
-    matched = fk.join(unique_keys, on, "left")
     best = F.max_by(
         F.struct("u_catalog", "u_schema", "u_name"),
         F.struct(F.col("u_primary").cast("int"), F.col("u_name")),
     )
-    grouped = matched.groupBy(
-        "CONSTRAINT_CATALOG", "CONSTRAINT_SCHEMA", "CONSTRAINT_NAME", "TABLE_NAME", "REFERENCED_TABLE_NAME"
-    ).agg(best.alias("u"))
+    matched = referring.join(unique_keys, ["REFERENCED_TABLE_SCHEMA", "REFERENCED_TABLE_NAME", "columns"], "left")
+    grouped = matched.groupBy(*own).agg(best.alias("u"))
     return grouped.select(
         "CONSTRAINT_CATALOG",
         "CONSTRAINT_SCHEMA",

@@ -27,6 +27,8 @@ STATE_WASTEFUL = "Wasteful Resources"
 STATE_NORMAL = "Normal"
 STABLE = "stable"
 TOP_RECORDS = 100
+# Column with the partition a row is meant for, in frames that plan a layout.
+PLANNED = "__planned_partition"
 
 
 def record_sizes(df: DataFrame, name: str = "RecordSize") -> DataFrame:
@@ -35,11 +37,13 @@ def record_sizes(df: DataFrame, name: str = "RecordSize") -> DataFrame:
 
 
 def sized_rows(df: DataFrame) -> DataFrame:
-    """``pid, b``: each row's execution partition and payload size."""
-    return df.select(
-        F.spark_partition_id().alias("pid"),
-        payload_bytes(df.columns).alias("b"),
-    )
+    """``pid, b``: each row's execution partition and payload size.
+
+    A frame with the column ``PLANNED`` is measured as that column would lay
+    it out, without moving its rows.
+    """
+    pid = F.col(PLANNED) if PLANNED in df.columns else F.spark_partition_id()
+    return df.select(pid.alias("pid"), payload_bytes([c for c in df.columns if c != PLANNED]).alias("b"))
 
 
 def partition_stats(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile.functions.expressions import attach_totals
 from lakeprofile.operators import layout
-from lakeprofile.plans.common import default_sink, load, settle, spread
+from lakeprofile.plans.common import default_sink, load, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
 from lakeprofile.sources.sinks import write_csv, write_partitioned_table
@@ -16,13 +16,15 @@ from lakeprofile.work import fresh_name, report_folder, run_folder
 
 THRESHOLD = 500
 SALES_DATABASE = "sales_db"
+# Keeps null and "" apart in CSV histories.
+CSV_NULL = "\\N"
 HISTORY_TOPIC = "DiskDataPartitioning"
 
 
 def append_history(report: DataFrame, history_dir: str) -> DataFrame:
     """Append report rows to the CSV history and return the whole history."""
-    write_csv(layout.history_rows(report), history_dir, mode="append")
-    return read_csv(report.sparkSession, history_dir, layout.HISTORY_SCHEMA, header="true")
+    write_csv(layout.history_rows(report), history_dir, mode="append", nullValue=CSV_NULL)
+    return read_csv(report.sparkSession, history_dir, layout.HISTORY_SCHEMA, header="true", nullValue=CSV_NULL)
 
 
 def publish_enriched_history(history: DataFrame, sink: MessageSink, topic: str = HISTORY_TOPIC) -> DataFrame:
@@ -91,14 +93,14 @@ def disk_key_problem_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def disk_report_enriched(spark: SparkSession, data_dir: str, sink: MessageSink | None = None) -> DataFrame:
     """Every audit history row with the history-wide totals, published."""
     history = load(spark, data_dir, "audit_history")
-    enriched = settle(layout.enrich_history(history))
+    enriched = layout.enrich_history(history)
     publish_json(enriched, default_sink(spark, "disk_report_enriched", sink), HISTORY_TOPIC, "TableName")
     return enriched
 
 
 def disk_highest_cardinality_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales column with the most (estimated) distinct values."""
-    return layout.highest_cardinality_column(spread(load(spark, data_dir, "purchases")))
+    return layout.highest_cardinality_column(load(spark, data_dir, "purchases"))
 
 
 def audit_stored_table(

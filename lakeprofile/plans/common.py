@@ -14,19 +14,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for CPU-heavy per-value work on a narrow scan.
-
-    A scan that yields fewer partitions than the session has cores (one
-    large row group, say) is spread round robin over the cores; a scan with
-    enough partitions, as any large table has, is left exactly as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def settle(df: DataFrame) -> DataFrame:
     """Compute a small report once and cut its lineage.
 

@@ -3,7 +3,7 @@ and row-to-message encoding."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import catalog, layout, ordering
@@ -17,6 +17,7 @@ from lakeprofile.work import run_folder
 SALES_DATABASE = "sales_db"
 # Written for null in CSV reports read back by the library, so that null
 # and the empty string stay apart through the file.
+TIMESTAMP_FORMS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'", "dd/MM/yyyy HH:mm")
 CSV_NULL = "\\N"
 FILE_TABLES = ("purchases", "shoppers", "topic_records", "file_listing", "audit_history")
 
@@ -34,9 +35,7 @@ def numbered_csv_export(spark: SparkSession, data_dir: str, folder: str | None =
     """
     numbered = ordering.number_in_stored_order(load(spark, data_dir, "purchases"))
     out = folder or f"{run_folder(spark, 'numbered_csv_export')}/sales"
-    numbered.write.mode("errorifexists").option("header", "true").option("quoteAll", "true").option(
-        "encoding", "UTF-8"
-    ).csv(out)
+    write_csv(numbered, out, mode="errorifexists", quoteAll="true")
     return numbered
 
 
@@ -51,7 +50,7 @@ def message_encode_json(
     spark: SparkSession, data_dir: str, sink: MessageSink | None = None, topic: str = "shoppers"
 ) -> DataFrame:
     """Each customer row as a message keyed by its id, published in one batch."""
-    messages = settle(encode_json(load(spark, data_dir, "shoppers"), "shopper_id"))
+    messages = encode_json(load(spark, data_dir, "shoppers"), "shopper_id")
     default_sink(spark, "message_encode_json", sink).publish(messages, topic)
     return messages
 
@@ -100,21 +99,26 @@ def sink_csv_overwrite(spark: SparkSession, data_dir: str, folder: str | None =
     return read_csv(spark, out, partitions.schema, header="true", nullValue=CSV_NULL)
 
 
+def sale_day(timestamp: Column) -> Column:
+    """The date of a sale's timestamp text; null if it has none of the known forms."""
+    return F.coalesce(*[F.try_to_timestamp(timestamp, F.lit(form)) for form in TIMESTAMP_FORMS]).cast("date")
+
+
 def catalog_create_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a partitioned sales table by DDL, insert the sales rows, serve it as a view.
 
-    The table gets a comment, properties and ``saleDay`` (the first ten
-    characters of the timestamp text: the day of an ISO timestamp) as
-    partition column, so a day's sales share one folder.  The rows are
+    The table gets a comment, properties and ``saleDay`` (the date of the
+    timestamp, in any of the forms sales carry) as partition column, so a
+    day's sales share one folder.  The rows are
     inserted by position and the table is exposed to SQL as the temporary
-    view ``sales_by_day``.  An empty day lands in the default partition and
-    reads back as null.
+    view ``sales_by_day``.  Text that is no timestamp has
+    a null day, which lands in the default partition.
     """
     folder = run_folder(spark, "catalog_create_insert")
     ensure_database(spark, SALES_DATABASE, location=f"{folder}/{SALES_DATABASE}.db")
     sales = load(spark, data_dir, "purchases")
     name = create_table_and_insert(
-        sales.withColumn("saleDay", F.substring(F.col("timestamp"), 1, 10)),
+        sales.withColumn("saleDay", sale_day(F.col("timestamp"))),
         SALES_DATABASE,
         "purchases_declared",
         location=f"{folder}/purchases_declared",

@@ -1,8 +1,8 @@
 """Runtime-partition audit jobs over the sales rows.
 
-The sales rows are placed in a known execution layout first: partition id
+The sales rows get a known layout: partition id
 is the customer number (white space trimmed, ASCII digits only) modulo the
-partition count, and 0 for anything else.  The audit then measures that
+partition count, and 0 for anything else.  The audit measures that
 layout as it would measure any DataFrame's partitions.
 """
 
@@ -26,19 +26,21 @@ SKEW_THRESHOLD = 1_000_000
 def customer_partition(customer: Column, partitions: int) -> Column:
     """Partition id from a customer number held as text.
 
-    The remainder modulo ``partitions`` is taken from the last digits only,
-    so numbers of any length work (valid while ``partitions`` divides 1000).
+    The remainder is taken digit by digit, so numbers of any length work.
     """
     trimmed = F.regexp_replace(customer, r"\A\s+|\s+\z", "")
     digits = trimmed.rlike(r"\A[0-9]+\z")
-    tail = F.right(trimmed, F.lit(3)).cast("int")
-    return F.when(F.coalesce(digits, F.lit(False)), tail % partitions).otherwise(F.lit(0))
+    rest = F.aggregate(F.split(trimmed, ""), F.lit(0), lambda r, d: (r * 10 + F.coalesce(d.try_cast("int"), F.lit(0))) % partitions)
+    return F.when(F.coalesce(digits, F.lit(False)), rest).otherwise(F.lit(0))
 
 
 def placed_sales(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
-    """The sales rows in ``partitions`` execution partitions keyed by customer."""
+    """The sales rows with their place in ``partitions`` partitions keyed by customer.
+
+    The place is a column, so measuring the layout moves only sums.
+    """
     sales = load(spark, data_dir, "purchases")
-    return sales.repartitionById(partitions, customer_partition(F.col("customerId"), partitions))
+    return sales.withColumn(runtime.PLANNED, customer_partition(F.col("customerId"), partitions))
 
 
 def runtime_record_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

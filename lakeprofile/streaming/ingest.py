@@ -36,7 +36,7 @@ def read_broker_stream(
     """Broker records as a stream: ``key, value, topic, partition, offset, timestamp, timestampType``.
 
     With ``kafka_options`` (``kafka.bootstrap.servers`` and so on) the topic
-    is subscribed from the earliest offset.  Otherwise records that landed
+    is subscribed from the earliest offset, or every topic without one.  Otherwise records that landed
     as Parquet under ``landed_path`` are streamed, optionally narrowed by a
     file-name glob, and filtered to ``topic`` when one is given.
     """
@@ -44,7 +44,7 @@ def read_broker_stream(
         stream = (
             spark.readStream.format("kafka")
             .options(**kafka_options)
-            .option("subscribe", topic)
+            .option(*(("subscribe", topic) if topic else ("subscribePattern", ".*")))
             .option("startingOffsets", "earliest")
             .load()
             .withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from lakeprofile.operators import quality
-from tests.test_profile import BASEBALL, BASEBALL_SCHEMA
+from tests.test_profile import STOCK, STOCK_SCHEMA
 
 
-def test_baseball_quality(spark):
-    df = spark.createDataFrame(BASEBALL, BASEBALL_SCHEMA)
-    r = quality.quality_report(df, "baseball", "mem").first()
-    assert (r["count"], r.MissingValuesNumber, r.missingValuesPercent) == (5, 3, "15.00 %")
+def test_stock_quality(spark):
+    df = spark.createDataFrame(STOCK, STOCK_SCHEMA)
+    r = quality.quality_report(df, "stock", "mem").first()
+    assert (r["count"], r.MissingValuesNumber, r.missingValuesPercent) == (4, 3, "18.75 %")
     assert (r.replicationValuesNb, r.replicationValuesPercent) == (0, "0.00 %")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakeprofile.operators import runtime
 from lakeprofile.plans.runtime import customer_partition, placed_sales
 
-NUMS = ["1", "2", "3", "5846", "78", "1", "78"]
+# Made-up values: three of one byte, then four of 9 bytes in all.
+NUMS = ["a", "b", "c", "wxyz", "pq", "a", "rs"]
 
 
 def nums(spark):
@@ -52,6 +53,8 @@ def test_customer_partition(spark):
     df = spark.createDataFrame([(v,) for v in vals], "c string")
     got = [r.p for r in df.select(customer_partition(F.col("c"), 8).alias("p")).collect()]
     assert got == [1758 % 8, 0, 0, 0, 0, 123456789012345678901234567 % 8, 7]
+    got = [r.p for r in df.select(customer_partition(F.col("c"), 6).alias("p")).collect()]
+    assert got == [1758 % 6, 0, 0, 0, 0, 123456789012345678901234567 % 6, 1]
 
 
 def test_placed_sales_reconcile(spark, sf001):

@@ -8,6 +8,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakeprofile.plans.files import sale_day
+from lakeprofile.sources.readers import read_csv
+from lakeprofile.sources.sinks import write_csv
 from lakeprofile.sources.sinks import write_partitioned_table
 
 
@@ -32,3 +35,17 @@ def test_clustered_write_splits_a_hot_key_only(spark, tmp_path):
     stored = spark.table("sink_test.skewed")
     assert stored.count() == 200000
     assert stored.where("k = 'hot'").count() == 100000
+
+
+def test_csv_reports_keep_outer_white_space_empty_text_and_null(spark, tmp_path):
+    rows = [("k=A",), ("k=A ",), (" x",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "v string")
+    write_csv(df, str(tmp_path / "r"), nullValue="\\N")
+    back = read_csv(spark, str(tmp_path / "r"), df.schema, header="true", nullValue="\\N")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_sale_day_reads_the_three_timestamp_forms(spark):
+    texts = ["2026-02-03 10:15:22", "2026-02-03T10:15:22Z", "03/02/2026 10:15", "N/A", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [str(r.d) for r in df.select(sale_day(df.t).alias("d")).collect()] == ["2026-02-03"] * 3 + ["None"] * 3
