@@ -66,6 +66,10 @@ def run_query(
 # Copies of the views kept as tables, by view name.
 TABLE_COPIES = {
     "SCHEMATA": "is_schemata",
+    "FILES": "is_files",
+    "USER_PRIVILEGES": "is_user_privileges",
+    "COLUMN_PRIVILEGES": "is_column_privileges",
+    "TRIGGERS": "is_triggers",
     "TABLES": "is_tables",
     "COLUMNS": "is_columns",
     "TABLE_CONSTRAINTS": "is_constraints",

@@ -136,3 +136,33 @@ def rdbms_dictionary_harvest(
     publish_json(rdbms.tables(v), sink, "datadictionarySQLTables", "TABLE_NAME")
     publish_json(rdbms.columns(v), sink, "datadictionarySQLColumns", "tableName")
     return messages
+
+
+def rdbms_files(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Tablespace data files with identity, size and time attributes."""
+    return rdbms.files(_views(spark, data_dir, views))
+
+
+def rdbms_file_extents(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Tablespace files by extents, growth and status."""
+    return rdbms.file_extents(_views(spark, data_dir, views))
+
+
+def rdbms_user_privileges(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Each user's privileges and whether they can grant them."""
+    return rdbms.user_privileges(_views(spark, data_dir, views))
+
+
+def rdbms_object_privileges(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Each user's privileges with the column grants of the same catalog."""
+    return rdbms.object_privileges(_views(spark, data_dir, views))
+
+
+def rdbms_triggers(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Triggers with event, action and collation attributes."""
+    return rdbms.triggers(_views(spark, data_dir, views))
+
+
+def rdbms_trigger_actions(spark: SparkSession, data_dir: str, views: rdbms.Views | None = None) -> DataFrame:
+    """Order, condition, statement, timing and definer of each trigger's action."""
+    return rdbms.trigger_actions(_views(spark, data_dir, views))

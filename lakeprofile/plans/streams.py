@@ -4,6 +4,9 @@ In these jobs the records are the ``topic_records`` table of a data folder,
 streamed as files; pass ``kafka_options`` to subscribe to a broker instead.
 Each job runs its stream until everything available is processed and
 returns the final result.
+
+A job that is given a ``folder`` keeps its rows and checkpoint there, and the
+next run with the same folder continues where it stopped.
 """
 
 from __future__ import annotations
@@ -32,19 +35,25 @@ def records(
     )
 
 
-def sales_stream_ingest(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
+def sales_stream_ingest(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
     """Decode every sales message of the topic and serve the rows as ``sales_stream``."""
-    return ingest.ingest_sales_stream(spark, records(spark, data_dir, SALES_TOPIC, kafka_options))
+    return ingest.ingest_sales_stream(spark, records(spark, data_dir, SALES_TOPIC, kafka_options), folder=folder)
 
 
-def topic_text_view(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
+def topic_text_view(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
     """Every record of every topic with key and value as text, served as ``topic_text``."""
-    return ingest.ingest_topic_text(spark, records(spark, data_dir, None, kafka_options))
+    return ingest.ingest_topic_text(spark, records(spark, data_dir, None, kafka_options), folder=folder)
 
 
-def click_totals_stream(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
+def click_totals_stream(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
     """Running hop totals per destination page, largest first."""
-    return ingest.click_totals(spark, records(spark, data_dir, HOPS_TOPIC, kafka_options))
+    return ingest.click_totals(spark, records(spark, data_dir, HOPS_TOPIC, kafka_options), folder=folder)
 
 
 def click_totals_pairs(
@@ -61,9 +70,11 @@ def click_totals_pairs(
     return pairs
 
 
-def landed_sales(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """Decoded sales messages landed exactly once into a fresh folder."""
-    base = run_folder(spark, "sales_landing")
+def landed_sales(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
+    """Decoded sales messages landed exactly once into ``folder``, or a fresh one."""
+    base = folder or run_folder(spark, "sales_landing")
     stream = ingest.decode_sales(records(spark, data_dir, SALES_TOPIC, kafka_options))
     ingest.land(stream, f"{base}/rows", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/rows")
@@ -75,6 +86,7 @@ def profile_decoded_stream(
     sink: MessageSink | None = None,
     topic: str = "streamProfiler",
     kafka_options: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Column profile of the five decoded sales fields over the whole topic.
 
@@ -82,14 +94,16 @@ def profile_decoded_stream(
     the stream lands the decoded rows (exactly once, from a checkpoint) and
     the profile is computed over everything landed.
     """
-    landed = landed_sales(spark, data_dir, kafka_options).drop("record_timestamp")
+    landed = landed_sales(spark, data_dir, kafka_options, folder).drop("record_timestamp")
     report = settle(profile.column_profile(landed))
     publish_json(report, default_sink(spark, "profile_decoded_stream", sink), topic, "ColumnName")
     return report
 
 
-def stream_quality_report(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
+def stream_quality_report(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
     """Quality row of the decoded sales stream (repeats from redelivery included)."""
-    landed = landed_sales(spark, data_dir, kafka_options)
+    landed = landed_sales(spark, data_dir, kafka_options, folder)
     location = SALES_TOPIC if kafka_options is not None else table_path(data_dir, RECORDS_TABLE)
     return settle(quality.quality_report(landed, SALES_TOPIC, location))
