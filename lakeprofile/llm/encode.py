@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: A word and the ASCII punctuation after it, without the apostrophe of contractions.
 WORD_AND_MARKS = re.compile(r"(\s?[^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
-#: Words that may stand in one text with a bar after each and keep their ids.
-LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Words that may stand in one text, one after the other, and keep their ids.
+LETTERS = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 RUNS = ("  ", "\n\n", " \n", "\n ")
 
 
@@ -35,32 +35,35 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        # Byte-level vocabularies mark the space that opens a word, others the word's end.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens, self.closes = np.zeros((2, max(vocabulary.values()) + 1), dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > self.max_words:
             self.known.clear()
-        split = {w: m.groups() for w in words if (m := WORD_AND_MARKS.fullmatch(w))}
-        parts = {p for w in words for p in split.get(w, (w,))}
-        new = [p for p in parts if p not in self.known]
-        plain = [p for p in new if LETTERS.fullmatch(p)]
+        split = {w: m.groups() for w in words if not w[-1].isalnum() and (m := WORD_AND_MARKS.fullmatch(w))}
+        parts = words.difference(split).union(*split.values())
+        new = parts.difference(self.known)
+        plain = [p for p in new if (p[0] == " " and p.isascii() and p[1:].isalpha()) or LETTERS.fullmatch(p)]
         for a in range(0, len(plain), 1000):
             self._learn_together(plain[a : a + 1000])
-        new = [p for p in new if p not in self.known]
+        new = list(new.difference(self.known))
         for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
         for w, (stem, marks) in split.items():
             self.known[w] = self.known[stem] + self.known[marks]
 
     def _learn_together(self, words: list[str]) -> None:
-        """Encode many words as one text, which costs half as much as one by one."""
-        bar = self.tokenizer.encode("|", add_special_tokens=False).ids
-        ids = np.array(self.tokenizer.encode_batch_fast(["|".join(words) + "|"], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.flatnonzero(ids == bar[0]).tolist() if len(bar) == 1 else []
-        if len(ends) == len(words):
-            packed, at = ids.tobytes(), 0
-            for word, end in zip(words, ends):
-                self.known[word] = packed[4 * at : 4 * end]
-                at = end + 1
+        """Encode many words as one text, which costs a third of encoding them one by one."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        packed = ids.tobytes()
+        for edges in (np.r_[np.flatnonzero(self.opens[ids]), len(ids)], np.r_[0, np.flatnonzero(self.closes[ids]) + 1]):
+            if len(edges) == len(words) + 1:
+                edges = (4 * edges).tolist()
+                self.known.update((word, packed[a:b]) for word, a, b in zip(words, edges, edges[1:]))
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -84,12 +87,12 @@ class WordEncoder:
 
     def _join(self, held: list[list[str]]) -> list[bytes]:
         every = set().union(*held)
-        new = {w for w in every if w not in self.known}
+        new = every.difference(self.known)
         if new:
             self._learn(new)
-            if not all(w in self.known for w in every):  # forgotten to make room
+            if every.difference(self.known):  # forgotten to make room
                 self._learn(every)
-        return [b"".join([self.known[w] for w in words]) for words in held]
+        return [b"".join(map(self.known.__getitem__, words)) for words in held]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text."""
