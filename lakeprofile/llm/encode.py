@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Places where a text may be cut: before one space or line feed between words.
@@ -42,8 +44,6 @@ class WordEncoder:
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > self.max_words:
-            self.known.clear()
         split = {w: m.groups() for w in words if not w[-1].isalnum() and (m := WORD_AND_MARKS.fullmatch(w))}
         parts = words.difference(split).union(*split.values())
         new = parts.difference(self.known)
@@ -66,33 +66,52 @@ class WordEncoder:
                 self.known.update((word, packed[a:b]) for word, a, b in zip(words, edges, edges[1:]))
 
     @staticmethod
-    def words(text: str) -> list[str]:
-        """The text cut at places where its ids are cut too; nothing is left out."""
+    def mark_words(text: str) -> str:
+        """The text with a zero character wherever its ids are cut too; nothing is left out."""
         if any(run in text for run in RUNS) or text[:1] in " \n" or text[-1:] in " \n":
-            return BETWEEN_WORDS.split(text) if text else []
-        # Each word keeps the space before it, or the line feed.
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[w if w[0] == "\n" else " " + w for w in rest]]
+            return BETWEEN_WORDS.sub("\0", text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n")
 
     def encode_many(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; null is empty text.  New words of many texts are learned together."""
         held, size = [], 0
         for text in texts:
-            held.append(self.words(text or ""))
+            held.append(text or "")
             size += len(held[-1])
-            if size > 200_000:
-                yield from self._join(held)
+            if size > 4_000_000:
+                yield from self._encode_held(held)
                 held, size = [], 0
-        yield from self._join(held)
-
-    def _join(self, held: list[list[str]]) -> list[bytes]:
-        every = set().union(*held)
-        new = every.difference(self.known)
-        if new:
-            self._learn(new)
-            if every.difference(self.known):  # forgotten to make room
-                self._learn(every)
-        return [b"".join(map(self.known.__getitem__, words)) for words in held]
+        yield from self._encode_held(held)
+
+    def _encode_held(self, texts: list[str]) -> Iterator[bytes]:
+        """Number the distinct words, look each up once, and lay their ids out in the order of the texts."""
+        # A text that has zero characters of its own is encoded as a whole.
+        odd = {i for i, text in enumerate(texts) if "\0" in text}
+        marked = pa.array(["" if i in odd else self.mark_words(text) for i, text in enumerate(texts)], pa.large_string())
+        split = pc.split_pattern(marked, "\0")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        found = self._look_up(distinct)
+        numbers, sizes = words.indices.to_numpy(), np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+        ends = np.r_[0, np.cumsum(sizes[numbers])]
+        # Each word's ids move from their place among the distinct words to their place in the texts.
+        shift = (np.cumsum(sizes) - sizes)[numbers] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(shift, sizes[numbers]) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            yield self._encode_whole(texts[i]) if i in odd else ids[start:end]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        new = set(words).difference(self.known, [""])
+        if len(self.known) + len(new) > self.max_words:
+            self.known.clear()
+            new = set(words).difference([""])
+        self._learn(new)
+        self.known[""] = b""
+        return [self.known[w] for w in words]
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text."""

@@ -100,7 +100,7 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, ours = Tokenizer.from_file(path), WordEncoder(path, max_words=300)
     plain.encode_special_tokens = True
-    odd = ["it's, we'll. x²,y é, é́,", "a\tb \tc\t d\t\ne", "x\n\n y", "\n a", "a \n", "a b   c", "<|endoftext|> b", "日本 語。"]
+    odd = ["nul \0 in a text", "\0", "it's, we'll. x²,y é, é́,", "a\tb \tc\t d\t\ne", "x\n\n y", "\n a", "a \n", "a b   c", "<|endoftext|> b", "日本 語。"]
     for text in [*filter(None, made_up_texts()), *odd]:
         assert np.frombuffer(ours.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
