@@ -174,17 +174,21 @@ def file_dictionary(spark: SparkSession, sources: list[tuple[str, DataFrame]]) -
     ``creation_date`` (the day of cataloguing).  Every source's rows are
     tagged with their file (no data column is read), the tagged scans are
     unioned and grouped once, so partial counts per task are all that is
-    shuffled.
+    shuffled.  The files that Spark lists for a source are added with no rows
+    each, so that a file without rows has its line too.
     """
-    tagged = None
+    # The listing writes local files as file:///path, the scans as file:/path.
+    listed = [(uri.replace(":///", ":/", 1), uri.rpartition("/")[2], len(df.columns), 0) for _, df in sources for uri in df.inputFiles()]
+    tagged = spark.createDataFrame(listed, "URI string, f string, ColumnNumber int, line int")
     for _, df in sources:
         one = df.select(
             F.col("_metadata.file_path").alias("URI"),
             F.col("_metadata.file_name").alias("f"),
             F.lit(len(df.columns)).alias("ColumnNumber"),
+            F.lit(1).alias("line"),
         )
-        tagged = one if tagged is None else tagged.unionByName(one)
-    out = tagged.groupBy("URI", "f", "ColumnNumber").agg(F.count(F.lit(1)).alias("LinesNumber"))
+        tagged = tagged.unionByName(one)
+    out = tagged.groupBy("URI", "f", "ColumnNumber").agg(F.sum("line").alias("LinesNumber"))
     return out.select(
         F.substring_index("f", ".", 1).alias("FileName"),
         F.substring_index("f", ".", -1).alias("FileType"),

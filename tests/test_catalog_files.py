@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,6 +47,13 @@ def test_file_dictionary(spark, sf0001):
         assert r.FileType == "parquet" and r.LinesNumber == meta.num_rows and r.ColumnNumber == top_level
 
 
+def test_file_dictionary_lists_files_without_rows(spark, tmp_path):
+    for name, rows in (("two rows.v1", [1, 2]), ("none", [])):
+        pq.write_table(pa.table({"a": pa.array(rows, pa.int64())}), tmp_path / f"{name}.parquet")
+    found = catalog.file_dictionary(spark, [("both", spark.read.parquet(str(tmp_path)))]).collect()
+    assert sorted((r.FileName, r.LinesNumber) for r in found) == [("none", 0), ("two%20rows", 2)]
+
+
 def test_numbered_export_follows_stored_order(spark, sf0001):
     numbered = file_jobs.numbered_csv_export(spark, sf0001).orderBy("n").collect()
     stored = pq.read_table(f"{sf0001}/purchases.parquet").to_pylist()
