@@ -1,11 +1,11 @@
 """Find licence notices in whole texts with ordered signature rules.
 
-A text becomes lower-case words separated by single spaces.  Words such as
-``license`` or ``copyright`` are anchors; the rules look only at the words
-around an anchor, and a rule's regular expression runs only where its keyword
-occurs.  A notice within the interval of another one of the same or a higher
-rank is dropped, so "GNU Lesser General Public License" is not also the GPL.
-Everything is built-in SQL functions.
+A text becomes lower-case words separated by single spaces.  Each rule is a
+regular expression with a keyword that all its matches hold; where a text has
+the keyword, the rule reports every match in the whole text.  A notice within
+the interval of another one of the same or a higher rank is dropped, so "GNU
+Lesser General Public License" is not also the GPL.  Everything is built-in
+SQL functions.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Characters that separate words, for text in lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANCHORS = "licen[cs]e[ds]?|copyright|reserved|domain|warrant(?:y|ies)|spdx|[al]?gpl(?:v[123])?|cc|cc0|copyleft|redistribution|permission"
-GATE = ["licen", "copyright", "reserved", "domain", "warrant", "spdx", "gpl", " cc", "copyleft", "redistribution", "permission"]
+NOTICE_LIST = "array<struct<first:int,last:int,rank:int,label:string,score:double>>"
 
 #: Licence families: label, keyword, names as a regular expression, versions.
 FAMILIES = [
@@ -107,6 +106,8 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules in order of rank: (rank, label, keyword, pattern, score).
 
     Rules with a version come first, then names without one, then notices.
+    A match starts with the space before its first word, and one of its words
+    starts with the keyword.
     """
     exact, named = [], []
     for terms, words in TERMS.items():
@@ -120,7 +121,7 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
         named.append((label, keyword, pattern, 0.9))
     spdx = [(label, "spdx", rf"spdx licen[cs]e identifier {label.replace('-', ' ').replace('.', ' ')}", 1.0) for label in dict.fromkeys(r[0] for r in exact)]
     notices = [(label, keyword, pattern, 0.6) for label, keyword, pattern in NOTICES]
-    return [(rank, label, keyword, rf"(?<= )(?:{pattern})(?= )", score) for rank, (label, keyword, pattern, score) in enumerate(spdx + exact + named + notices)]
+    return [(rank, label, keyword, rf" (?:{pattern})(?= )", score) for rank, (label, keyword, pattern, score) in enumerate(spdx + exact + named + notices)]
 
 
 def spaces(text: Column) -> Column:
@@ -136,37 +137,46 @@ def phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.contains(words, F.lit(f" {phrase} ")), places).otherwise(F.array().cast("array<int>"))
 
 
-def rule_notices(words: Column, before: int = 160, after: int = 320) -> Column:
-    """Notices around the anchors: structs of first and last word, rank, label and score."""
-    rules = F.array(*[F.struct(F.lit(n).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("keyword"), F.lit(p).alias("pattern"), F.lit(s).alias("score")) for n, label, key, p, s in signature_rules()])
-    parts = F.split(words, f"(?<= )(?=(?:{ANCHORS}) )", -1)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast("array<struct<at:int,tail:string,text:string>>").alias("all"))
+def rule_notices(words: Column) -> Column:
+    """All matches of all rules: structs of first and last word, rank, label and score."""
+    by_keyword: dict[str, list[Column]] = {}
+    for rank, label, keyword, pattern, score in signature_rules():
+        rule = F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(pattern).alias("pattern"), F.lit(score).alias("score"))
+        by_keyword.setdefault(keyword, []).append(rule)
+    keywords = F.array(*[F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*rules).alias("rules")) for keyword, rules in by_keyword.items()])
+    rules = F.flatten(F.transform(F.filter(keywords, lambda k: F.contains(words, k["keyword"])), lambda k: k["rules"]))
 
-    def step(state: Column, part: Column) -> Column:
-        place = F.struct(state["at"].alias("at"), state["tail"].alias("tail"), F.concat(state["tail"], F.left(part, F.lit(after))).alias("text"))
-        tail = F.right(F.concat(state["tail"], part), F.lit(before))
-        return F.struct((state["at"] + spaces(part)).alias("at"), tail.alias("tail"), F.concat(state["all"], F.array(place)).alias("all"))
+    def matches(rule: Column) -> Column:
+        # The words before each match and its own; the text after the last match has none.
+        sizes = F.zip_with(
+            F.split(words, rule["pattern"], -1),
+            F.regexp_extract_all(words, rule["pattern"], F.lit(0)),
+            lambda gap, match: F.struct(spaces(gap).alias("gap"), spaces(match).alias("own")),
+        )
 
-    def found(place: Column) -> Column:
-        text = place["text"]
-        hits = F.filter(rules, lambda r: F.when(F.contains(text, r["keyword"]), F.rlike(text, r["pattern"])).otherwise(False))
+        def step(state: Column, size: Column) -> Column:
+            first = state["at"] + size["gap"]
+            notice = F.struct(first.alias("first"), (first + size["own"] - 1).alias("last"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["score"].alias("score"))
+            return F.struct((first + size["own"]).alias("at"), F.concat(state["all"], F.array(notice)).alias("all"))
 
-        def notice(r: Column) -> Column:
-            first = place["at"] - spaces(place["tail"]) + spaces(F.left(text, F.regexp_instr(text, r["pattern"]) - 1)) - 1
-            last = first + spaces(F.regexp_substr(text, r["pattern"]))
-            return F.struct(first.alias("first"), last.alias("last"), r["rank"].alias("rank"), r["label"].alias("label"), r["score"].alias("score"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(NOTICE_LIST).alias("all"))
+        return F.aggregate(F.filter(sizes, lambda size: size["own"].isNotNull()), start, step, lambda state: state["all"])
 
-        return F.transform(hits, notice)
+    return F.flatten(F.transform(F.filter(rules, lambda rule: F.rlike(words, rule["pattern"])), matches))
 
-    return F.array_distinct(F.flatten(F.transform(F.aggregate(parts, start, step, lambda s: s["all"]), found)))
 
+def without_outranked(notices: Column) -> Column:
+    """The notices, by first word, whose words no other one covers that is longer or of a higher rank."""
+    # In this order all that may cover a notice come before it, so the last word they reach decides.
+    ordered = F.array_sort(F.transform(notices, lambda n: F.struct(n["first"].alias("first"), (-n["last"]).alias("end"), n.alias("notice"))))
 
-def outranked(notice: Column, notices: Column) -> Column:
-    """Whether another notice covers this one's words and is of a higher rank or longer."""
-    return F.exists(
-        notices,
-        lambda o: (o["first"] <= notice["first"]) & (o["last"] >= notice["last"]) & ((o["rank"] < notice["rank"]) | (o["last"] - o["first"] > notice["last"] - notice["first"])),
-    )
+    def step(state: Column, place: Column) -> Column:
+        notice = place["notice"]
+        further = notice["last"] > state["reach"]
+        return F.struct(F.greatest(state["reach"], notice["last"]).alias("reach"), F.when(further, F.concat(state["kept"], F.array(notice))).otherwise(state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(-1).alias("reach"), F.array().cast(NOTICE_LIST).alias("kept"))
+    return F.aggregate(ordered, start, step, lambda state: state["kept"])
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,17 +190,12 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     plain = F.regexp_replace(F.lower(F.coalesce(text_column, F.lit(""))), SEPARATORS, " ")
     padded = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
     words = documents.select(id_column, padded.alias("words"))
-    gate = F.lit(False)
-    for keyword in GATE:
-        gate = gate | F.contains("words", F.lit(keyword))
-    none = "array<struct<first:int,last:int,rank:int,label:string,score:double>>"
     places = [phrase_places(F.col("words"), phrase).alias(f"places_{i}") for i, phrase in enumerate(PHRASES)]
     n_words = F.when(F.col("words") == "  ", 0).otherwise(spaces(F.col("words")) - 1)
-    found = words.select(id_column, n_words.cast("long").alias("n_words"), *places, F.when(gate, rule_notices(F.col("words"))).otherwise(F.array().cast(none)).alias("found"))
+    found = words.select(id_column, n_words.cast("long").alias("n_words"), *places, rule_notices(F.col("words")).alias("found"))
     every = F.concat(*[F.col(f"places_{i}") for i in range(len(PHRASES))])
     base = F.array_compact(F.array(*[F.when(F.size(f"places_{i}") > 0, F.lit(label)) for i, label in enumerate(PHRASES.values())]))
-    kept = F.filter("found", lambda n: ~outranked(n, F.col("found")))
-    settled = found.select(id_column, "n_words", every.alias("every"), F.array_sort(base).alias("base"), kept.alias("notices"))
+    settled = found.select(id_column, "n_words", every.alias("every"), F.array_sort(base).alias("base"), without_outranked(F.col("found")).alias("notices"))
     labels = F.array_sort(F.array_union("base", F.transform("notices", lambda n: n["label"])))
     best = F.greatest(F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0)), F.when(F.size("base") > 0, 0.5).otherwise(0.0))
     return settled.select(

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -20,7 +21,7 @@ from lakeprofile.llm.components import components
 from lakeprofile.llm.encode import WordEncoder
 from lakeprofile.llm.idfiles import IdFile, read_ids, write_ids
 from lakeprofile.llm.jaccard import near_copies
-from lakeprofile.llm.licenses import scan_licenses
+from lakeprofile.llm.licenses import scan_licenses, signature_rules
 from lakeprofile.llm.mixing import mix_sources, poisson_thresholds
 from lakeprofile.llm.neighbours import nearest_neighbours
 from lakeprofile.llm.packing import best_fit_decreasing, pack_documents
@@ -207,6 +208,24 @@ def test_license_phrases_and_outranked_names(spark):
     assert rows[1].labels == "gpl,lgpl-2.1" and "cc-by-4.0" in rows[2].labels.split(",") and rows[5].score == 0
 
 
+def shortest_match(pattern: str) -> str:
+    """Words that a licence rule matches: first alternatives, without optional groups."""
+    text = pattern.removesuffix("(?= )").replace("[cs]", "s").replace(r"\d", "0").replace(" ?", " ")
+    while (simpler := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\?|\*|\{0,\d+\})?", lambda m: "" if m[2] else m[1], text)) != text:
+        text = simpler
+    text = " ".join(text.split("|")[0].replace("s?", "s").split())
+    assert re.match(pattern, f" {text} "), text
+    return text
+
+
+def test_every_license_rule_is_found_at_the_end_of_a_long_text(spark):
+    rules = signature_rules()
+    texts = ["word " * 1000 + shortest_match(pattern) for _, _, _, pattern, _ in rules]
+    rows = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    missing = [(label, texts[i][5000:]) for i, (_, label, _, _, _) in enumerate(rules) if label not in rows[i].labels.split(",")]
+    assert not missing
+
+
 def test_quality_separates_held_out_rows(spark):
     draw = random.Random(2)
     text = lambda good: " ".join("".join(draw.choices("abcdefg" if good else "ABC$%", k=4)) for _ in range(60))
