@@ -226,6 +226,13 @@ def test_every_license_rule_is_found_at_the_end_of_a_long_text(spark):
     assert not missing
 
 
+def test_license_names_after_a_longer_name_that_holds_them(spark):
+    text = "GNU Lesser General Public License version 3 or the GNU General Public License version 3, MIT License, MIT License"
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.labels == "gpl,gpl-3.0,lgpl-3.0,mit"
+    assert [(n.first, n.last, n.label) for n in row.notices] == [(0, 6, "lgpl-3.0"), (9, 14, "gpl-3.0"), (15, 16, "mit"), (17, 18, "mit")]
+
+
 def test_quality_separates_held_out_rows(spark):
     draw = random.Random(2)
     text = lambda good: " ".join("".join(draw.choices("abcdefg" if good else "ABC$%", k=4)) for _ in range(60))
