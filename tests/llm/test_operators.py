@@ -233,6 +233,12 @@ def test_license_names_after_a_longer_name_that_holds_them(spark):
     assert [(n.first, n.last, n.label) for n in row.notices] == [(0, 6, "lgpl-3.0"), (9, 14, "gpl-3.0"), (15, 16, "mit"), (17, 18, "mit")]
 
 
+def test_long_license_sentences_are_found_whole(spark):
+    text = "No part of this publication or any accompanying material may be reproduced or distributed in any form or by any means electronic or mechanical without the prior written permission"
+    row = scan_licenses(spark.createDataFrame([(1, f"one two {text} of us")], "doc_id long, text string")).first()
+    assert [(n.first, n.last, n.label) for n in row.notices] == [(2, 30, "no-reuse")]
+
+
 def test_quality_separates_held_out_rows(spark):
     draw = random.Random(2)
     text = lambda good: " ".join("".join(draw.choices("abcdefg" if good else "ABC$%", k=4)) for _ in range(60))
