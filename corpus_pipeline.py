@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame that is
 stored as Parquet before the next stage reads it, so a failed run resumes from
-whole tables.  All stages but the last return the columns of ``documents``.
+whole tables.  All stages but the last return the columns of ``documents``;
+the source mix adds the number of each copy, by which packing spreads them.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The corpus with every source at the same weight, in random order."""
-    return mix_sources(docs).select(docs.columns)
+    """The corpus with every source at the same weight, in random order, and each row's ``copy`` number."""
+    return mix_sources(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

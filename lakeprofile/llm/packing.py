@@ -27,23 +27,25 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
 
     ``end_id`` ends every document; null or empty text is that id alone.  The
     first piece takes the remainder, the others are full.  Each piece has its
-    place in the document, its length and the CRC-32 of its ids.
+    place in the document, its length and the CRC-32 of its ids, and ``copy``,
+    the number of the document's copy from a column of that name, 1 without it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode_many, end_id.to_bytes(4, "little")
         for batch in small_batches(batches, "text"):
             rows = []
-            for doc, ids in zip(batch.column("id").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
+            for doc, copy, ids in zip(batch.column("id").to_pylist(), batch.column("copy").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
                 ids += end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            doc, piece, start, length, crc = zip(*rows)
-            yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), copy) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+            doc, piece, start, length, crc, copy = zip(*rows)
+            yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()), pa.array(copy, pa.int32())], names=["doc_id", "piece", "start", "length", "ids_crc32", "copy"])
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    copy = F.col("copy") if "copy" in documents.columns else F.lit(1)
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), copy.cast("int").alias("copy"))
+    return texts.mapInArrow(cut, f"{PIECES}, copy int")
 
 
 class OpenSequences:
@@ -101,16 +103,18 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFra
     """Give each piece of ``token_pieces`` a ``sequence_id`` and its ``offset`` there.
 
     ``groups`` is the number of groups packed apart.  Offsets are gapless from
-    0; equal lengths are placed in the order of their documents.
+    0; equal lengths are placed in the order of their documents.  The copies of
+    a piece are spread over all groups, so a document repeated many times does
+    not fill one.
     """
 
     def place(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.drop_columns("deal").sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        table = table.drop_columns(["deal", "copy"]).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         places = best_fit_decreasing(table["length"].to_pylist(), capacity)
         base = key[0].as_py() << 40
         return table.append_column("sequence_id", pa.array([base + s for s, _ in places], pa.int64())).append_column("offset", pa.array([o for _, o in places], pa.int64()))
 
-    deal = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    deal = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "copy"), F.lit(groups))
     return pieces.withColumn("deal", deal).groupBy("deal").applyInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 

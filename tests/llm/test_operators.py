@@ -115,6 +115,12 @@ def test_packing_is_gapless_and_whole(docs):
         assert one.offset.tolist() == [0, *one.length.cumsum()[:-1]] and one.length.sum() <= 64
 
 
+def test_copies_of_a_document_spread_over_packing_groups(spark):
+    copies = spark.range(1, 401).select(F.lit(7).alias("doc_id"), F.lit("short text").alias("text"), F.col("id").alias("copy"))
+    rows = pack_documents(copies, TOKENIZER, capacity=64, group_rows=100).groupBy(F.shiftright("sequence_id", 40)).count().collect()
+    assert len(rows) == 4 and sum(r["count"] for r in rows) == 400 and max(r["count"] for r in rows) < 150
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = sorted((random.Random(1).randint(1, 50) for _ in range(400)), reverse=True)
     rooms = []
