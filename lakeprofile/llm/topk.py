@@ -64,7 +64,9 @@ def exact_top_k(
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     dim = dimension(rows, "vector")
-    sample = matrix(*_columns(rows.select("id", "vector").where("vector IS NOT NULL").orderBy(F.xxhash64("id")).limit(8 * pivots).toArrow()), dim)[1] if dim else []
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = rows.select("id", "vector").where(F.col("id").isNotNull() & (F.size("vector") == dim) & finite)
+    sample = matrix(*_columns(usable.orderBy(F.xxhash64("id")).limit(8 * pivots).toArrow()), dim)[1] if dim else []
     if not len(sample):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 

@@ -181,6 +181,13 @@ def test_top_k_matches_brute_force(vectors):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_top_k_finds_few_usable_vectors_among_broken_ones(spark):
+    broken = [[float("nan"), 1.0], [None, 1.0], [float("inf"), 1.0], [1.0]]
+    rows = [(i, broken[i % 4]) for i in range(2000)] + [(2000, [1.0, 0.0]), (2001, [2.0, 0.0]), (2002, [3.0, 0.0])]
+    got = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 2000, k=2)
+    assert sorted(map(tuple, got.collect())) == [(2000, 1, 2002, 3.0), (2000, 2, 2001, 2.0)]
+
+
 def test_neighbours_are_exact_at_factor_one(vectors):
     known = usable(vectors, False)
     got = nearest_neighbours(vectors, F.col("vec_id") % 5 == 0, k=4, factor=1.0, shard_rows=100).collect()
