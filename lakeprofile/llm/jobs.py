@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.llm.idfiles import read_ids, write_ids
+from lakeprofile.llm.infill import fill_in_middle, restore
 from lakeprofile.llm.jaccard import near_copies
 from lakeprofile.llm.licenses import scan_licenses
 from lakeprofile.llm.mixing import mix_sources
 from lakeprofile.llm.neighbours import nearest_neighbours
 from lakeprofile.llm.packing import pack_documents
+from lakeprofile.llm.perplexity import learn_pairs, score_texts
 from lakeprofile.llm.quality import describe, score_quality, train
 from lakeprofile.llm.repeats import remove_repeats
 from lakeprofile.llm.shared import stored
@@ -84,3 +86,19 @@ def stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document as read back from compressed id files."""
     files = write_ids(load(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), 1, f"{run_folder(spark, 'stored_ids')}/ids")
     return read_ids(spark.range(0), files)
+
+
+def predicted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of word pairs from nine tenths of the documents predicts every document."""
+    documents = load(spark, data_dir, "documents")
+    tenth = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = learn_pairs(documents.where(~tenth), run_folder(spark, "word_pairs"))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return score_texts(documents, model).select("doc_id", tenth.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example, and of the text rebuilt from it."""
+    made = fill_in_middle(load(spark, data_dir, "documents").select("doc_id", "text"), seed=7)
+    digests = F.sha2("text", 256).alias("output_sha256"), F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256")
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
