@@ -20,9 +20,9 @@ def plain_runs(words: list[str], exponent: int, least: int) -> list[tuple[int, i
             while end + q < len(words) and words[end] == words[end + q]:
                 end += 1
             length = end - start + q
-            smaller = any(all(words[start + k] == words[start + k + d] for k in range(length - d)) for d in range(1, q))
-            if end > start and length >= max(least, exponent * q) and not smaller:
-                found.append((start, length, q))
+            if end > start and length >= max(least, exponent * q):
+                if not any(words[start : end + q - d] == words[start + d : end + q] for d in range(1, q)):
+                    found.append((start, length, q))
             start = max(end, start + 1)
     return sorted(found, key=lambda r: (r[0], r[2]))
 
