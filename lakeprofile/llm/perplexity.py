@@ -35,7 +35,7 @@ from lakeprofile.llm.wordhash import mix, small_batches, word_hashes
 #: Stands for the end of a text; no word has this hash but by a chance of 2**-64.
 END = 1
 #: Words in one file of context counts.
-SPAN = 1 << 20
+SPAN = 1 << 19
 #: Discounts where a corpus is too small to estimate them.
 USUAL_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -216,14 +216,24 @@ def deal(keys: np.ndarray, groups: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
-def blocks(group: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Sorted arrays cut into packed blocks by group."""
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts with like bytes together; most are small, and their zero bytes vanish when compressed."""
+    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def blocks(group: np.ndarray, keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Sorted keys and their counts, cut into packed blocks by group."""
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
-    return group[order][cuts], [pa.array([pack(x) for x in np.split(array[order], cuts[1:])][: len(cuts)], pa.binary()) for array in arrays]
+    parts = [(pack, keys), *((pack_counts, c) for c in counts)]
+    return group[order][cuts], [pa.array([packed(x) for x in np.split(array[order], cuts[1:])], pa.binary()) for packed, array in parts]
 
 
-def learn_pairs(texts: DataFrame, folder: str, group_tokens: int = 4_000_000, text_column: str = "text") -> PairModel:
+def learn_pairs(texts: DataFrame, folder: str, group_tokens: int = 2_000_000, text_column: str = "text") -> PairModel:
     """Learn a model from whole texts and store it below ``folder``, which all executors reach.
 
     Null and empty texts teach that a text may end at once; repeated rows count
@@ -249,7 +259,7 @@ def learn_pairs(texts: DataFrame, folder: str, group_tokens: int = 4_000_000, te
     def settle(part: tuple, table: pa.Table) -> pa.Table:
         """Store the pairs of one group; send on what they add to the counts of their words."""
         keys = np.concatenate([unpack(x, np.int64) for x in table["keys"].to_pylist()])
-        counts = np.concatenate([unpack(x, np.int64) for x in table["counts"].to_pylist()])
+        counts = np.concatenate([unpack_counts(x) for x in table["counts"].to_pylist()])
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
         heads = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -277,7 +287,7 @@ def learn_pairs(texts: DataFrame, folder: str, group_tokens: int = 4_000_000, te
             return table.select(["span", "path", "times"])
         sums = np.zeros((5, min(SPAN, start + 1 - number * SPAN)), dtype=np.int64)
         for numbers, packed in zip(table["numbers"].to_pylist(), table["sums"].to_pylist()):
-            sums[:, unpack(numbers, np.int64) - number * SPAN] += np.stack([unpack(x, np.int64) for x in packed])
+            sums[:, unpack(numbers, np.int64) - number * SPAN] += np.stack([unpack_counts(x) for x in packed])
         times = [int((sums[4] == k).sum()) for k in (1, 2, 3, 4)] + [int((sums[4] > 2).sum()), int(sums[4].sum())]
         return pa.table({"span": [number], "path": [write_arrays(f"{folder}/contexts", sums.astype(np.float32))], "times": [times]})
 
