@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile.functions.expressions import attach_totals
 from lakeprofile.operators import layout
+from lakeprofile.operators.trend import table_trend
 from lakeprofile.plans.common import default_sink, load, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
@@ -98,6 +99,11 @@ def disk_report_enriched(spark: SparkSession, data_dir: str, sink: MessageSink |
     return enriched
 
 
+def audit_table_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audited table's partitioning state now and since when, its breaks, repairs and growth."""
+    return table_trend(load(spark, data_dir, "audit_history"))
+
+
 def disk_highest_cardinality_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales column with the most (estimated) distinct values."""
     return layout.highest_cardinality_column(load(spark, data_dir, "purchases"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprofile.operators import profile, quality
+from lakeprofile.operators.drift import missing_drift, monthly_profile
 from lakeprofile.plans.common import default_sink, load, settle
+from lakeprofile.plans.files import sale_day
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import SALES_SCHEMA, input_location, read_csv
 from lakeprofile.sources.sinks import write_csv
@@ -109,3 +111,11 @@ def quality_report(
     report = settle(quality.quality_reports(frames))
     publish_json(report, default_sink(spark, "quality_report", sink), topic, "FileName")
     return report
+
+
+def profile_month_drift(spark: SparkSession, data_dir: str, sink: MessageSink | None = None, topic: str = "columnDrift") -> DataFrame:
+    """Profile the sales columns by month; publish those whose missing share shifted since the month before."""
+    sales = load(spark, data_dir, "purchases")
+    report = settle(missing_drift(monthly_profile(sales, sale_day(F.col("timestamp")), [c for c in sales.columns if c != "timestamp"])))
+    publish_json(report.where("Drifted"), default_sink(spark, "profile_month_drift", sink), topic, "ColumnName")
+    return report

@@ -17,6 +17,7 @@ from lakeprofile.operators import profile, quality
 from lakeprofile.plans.common import default_sink, settle
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.streaming import ingest
+from lakeprofile.streaming.delivery import audit_deliveries
 from lakeprofile.work import run_folder, table_path
 
 RECORDS_TABLE = "topic_records"
@@ -107,3 +108,10 @@ def stream_quality_report(
     landed = landed_sales(spark, data_dir, kafka_options, folder)
     location = SALES_TOPIC if kafka_options is not None else table_path(data_dir, RECORDS_TABLE)
     return settle(quality.quality_report(landed, SALES_TOPIC, location))
+
+
+def topic_delivery_audit(
+    spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None, folder: str | None = None
+) -> DataFrame:
+    """Repeated deliveries, missing offsets and empty messages of every topic partition."""
+    return audit_deliveries(spark, records(spark, data_dir, None, kafka_options), folder)
