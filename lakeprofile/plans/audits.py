@@ -9,6 +9,8 @@ from lakeprofile.functions.expressions import attach_totals
 from lakeprofile.operators import layout
 from lakeprofile.operators.trend import table_trend
 from lakeprofile.plans.common import default_sink, load, settle
+from lakeprofile.plans.files import sale_day
+from lakeprofile.sources.compaction import compact_partitions, partition_files
 from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
 from lakeprofile.sources.sinks import write_csv, write_partitioned_table
@@ -163,3 +165,16 @@ def partitioned_table_write(spark: SparkSession, data_dir: str, writers: int = 5
     table = qualified(SALES_DATABASE, "purchases_by_item_5")
     write_partitioned_table(load(spark, data_dir, "purchases"), table, ["itemId"], writers=writers)
     return spark.table(table)
+
+
+def partitioned_table_compact(spark: SparkSession, data_dir: str, writers: int = 5, limit: int = 128 << 20) -> DataFrame:
+    """Store the sales rows partitioned by day, then merge each day's small files; files before and after."""
+    folder = run_folder(spark, "partitioned_table_compact")
+    ensure_database(spark, SALES_DATABASE, location=f"{folder}/{SALES_DATABASE}.db")
+    table = qualified(SALES_DATABASE, "purchases_by_day")
+    write_partitioned_table(load(spark, data_dir, "purchases").withColumn("saleDay", sale_day(F.col("timestamp"))), table, ["saleDay"], writers=writers)
+    before = settle(partition_files(spark.table(table), "saleDay", limit).select(F.col("saleDay").alias("day"), F.col("files").alias("FilesBefore")))
+    compact_partitions(spark, table, "saleDay", f"{folder}/merged", limit)
+    after = partition_files(spark.table(table), "saleDay", limit)
+    joined = after.join(before, F.col("saleDay").eqNullSafe(F.col("day")))
+    return joined.select("saleDay", F.col("rows").alias("RecordsNb"), "FilesBefore", F.col("files").alias("FilesAfter"))
