@@ -130,65 +130,6 @@ def table_files(table: DataFrame, table_name: str, keys: list[str]) -> DataFrame
     return _named_files(per_file, table_name, keys)
 
 
-def table_scan(table: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per-file bytes and table-wide distinct-value sketches in one scan.
-
-    Each row is used twice in memory, never read twice: once keyed by its
-    file (``level`` 0) to sum payload bytes, once under one table-wide key
-    (``level`` 1) to feed a HyperLogLog sketch per column.  Sketch inputs are
-    null on the per-file side, so file rows carry only empty sketches, and
-    partial aggregation ships one row per file and one sketch set per task
-    through the shuffle.  Read the result with :func:`scan_files` and
-    :func:`scan_cardinality`.
-    """
-    fields = table.schema.fields
-    data_cols = [c for c in table.columns if c not in keys]
-    level = F.explode(F.array(F.lit(0), F.lit(1))).alias("level")
-    doubled = table.select(
-        level,
-        *[col(k).alias(k) for k in keys],
-        F.col("_metadata.file_path").alias("path"),
-        payload_bytes(data_cols).alias("__b"),
-        *[value_text(f.name, f.dataType).alias(f"__v{i}") for i, f in enumerate(fields)],
-    )
-    per_file = F.col("level") == 0
-    grouped = doubled.groupBy(
-        "level",
-        *[F.when(per_file, col(k)).alias(k) for k in keys],
-        F.when(per_file, F.col("path")).alias("path"),
-    )
-    return grouped.agg(
-        F.sum(F.when(per_file, F.col("__b"))).alias("bytes"),
-        *[F.hll_sketch_agg(F.when(~per_file, F.col(f"__v{i}")), lg_k).alias(f"__s{i}") for i in range(len(fields))],
-    )
-
-
-def scan_files(scan: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
-    """The per-file rows of :func:`table_scan`, shaped as :func:`table_files`."""
-    return _named_files(scan.where(F.col("level") == 0), table_name, keys)
-
-
-def scan_cardinality(scan: DataFrame, columns: list[str]) -> DataFrame:
-    """The column with the most distinct values, from :func:`table_scan`'s sketches.
-
-    The same ``ColumnName, Estimate`` as :func:`highest_cardinality_column`.
-    """
-    best = F.array_max(
-        F.array(
-            *[
-                F.struct(
-                    F.coalesce(F.hll_sketch_estimate(F.col(f"__s{i}")), F.lit(0)).cast("long").alias("n"),
-                    F.lit(name).alias("name"),
-                )
-                for i, name in enumerate(columns)
-            ]
-        )
-    )
-    return scan.where(F.col("level") == 1).select(
-        best.getField("name").alias("ColumnName"), best.getField("n").alias("Estimate")
-    )
-
-
 def partition_stats(files: DataFrame, threshold: int = 500) -> DataFrame:
     """One row per partition holding a file.
 

@@ -13,6 +13,8 @@ offsets are broadcast: one row a file of about 200 bytes, which is about
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +40,22 @@ def number_in_stored_order(df: DataFrame, name: str = "n") -> DataFrame:
     )
 
 
+def first_files(df: DataFrame, rows: int) -> list[str]:
+    """The files that hold the first ``rows`` rows, by name; counting rows reads footers alone."""
+    # Local files are listed with three slashes, but have one in their metadata.
+    files, taken = sorted(re.sub(r"\Afile:/+", "file:/", f) for f in df.inputFiles()), 1
+    while taken < len(files) and df.where(F.col("_metadata.file_path").isin(files[:taken])).count() < rows:
+        taken *= 2
+    return files[:taken]
+
+
 def preview(df: DataFrame, rows: int = 20, name: str = "pos") -> DataFrame:
     """The first ``rows`` rows in stored order, with their place from 1.
 
-    A top-k: each task keeps at most ``rows`` candidates, so only
-    ``rows x tasks`` rows ever meet in one place.
+    Only the first files are opened, as many as hold that many rows.
     """
-    located = stored_order(df)
-    first = located.orderBy("__file", "__row").limit(rows)
+    chosen = (F.col("_metadata.file_path").isin(first_files(df, rows))) & (F.col("_metadata.row_index") < rows)
+    first = stored_order(df.where(chosen)).orderBy("__file", "__row").limit(rows)
     w = Window.orderBy("__file", "__row")
     return first.select(
         F.row_number().over(w).cast("int").alias(name),

@@ -188,22 +188,6 @@ def partition_report(
     )
 
 
-def partition_count(df: DataFrame) -> int:
-    """Number of execution partitions, empty ones included."""
-    return df.rdd.getNumPartitions()
-
-
-def partitioner_name(df: DataFrame) -> str:
-    """The partitioner of the frame's RDD, or the default's name.
-
-    A DataFrame's RDD carries no partitioner even after ``repartition``, so
-    this is the default name unless Spark exposes one.
-    """
-    part = df.rdd.partitioner
-    return type(part).__name__ if part is not None else DEFAULT_PARTITIONER
-
-
-
 def partition_size_stats(stats: DataFrame) -> DataFrame:
     """One row from :func:`partition_stats`: partition count and size summary.
 

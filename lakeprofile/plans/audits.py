@@ -15,7 +15,8 @@ from lakeprofile.sources.messages import MessageSink, publish_json
 from lakeprofile.sources.readers import read_csv
 from lakeprofile.sources.sinks import write_csv, write_partitioned_table
 from lakeprofile.sources.tables import ensure_database, qualified
-from lakeprofile.work import fresh_name, report_folder, run_folder
+from lakeprofile.sources.versions import current_version, replace_version
+from lakeprofile.work import report_folder, run_folder
 
 THRESHOLD = 500
 SALES_DATABASE = "sales_db"
@@ -122,20 +123,17 @@ def audit_stored_table(
 ) -> DataFrame:
     """Audit a stored partitioned table: sizes, skew and over-partitioning.
 
-    The partition list is exported as a CSV snapshot (a new snapshot folder
-    per run, the latest being current), the report row is appended to the
-    CSV history, and the enriched history is published.  Sizes are payload
-    bytes; they and the distinct-value sketches of the key advice come from
-    one scan of the table.
+    The partition list replaces the CSV snapshot below ``folder``, which
+    :func:`partition_snapshot` reads; the report row is appended to the CSV
+    history there, and the enriched history is published.  Sizes are payload
+    bytes, summed per file in one scan; another one feeds the distinct-value
+    sketches of the key advice.
     """
     stored = spark.table(table)
     folder = folder or report_folder(spark, "disk_partition_audit")
-    write_csv(spark.sql(f"SHOW PARTITIONS {table}"), f"{folder}/partitions/{fresh_name()}", mode="errorifexists")
-    # One scan gives the per-file bytes and the sketches of the key advice;
-    # it is kept so the report and the advice do not scan the table again.
-    scan = settle(layout.table_scan(stored, keys))
-    stats = layout.partition_stats(layout.scan_files(scan, report_name, keys), threshold)
-    advice = layout.key_choice_advice(layout.scan_cardinality(scan, stored.columns), keys)
+    replace_version(spark.sql(f"SHOW PARTITIONS {table}"), f"{folder}/partitions", write=write_csv)
+    stats = layout.partition_stats(layout.table_files(stored, report_name, keys), threshold)
+    advice = layout.key_choice_advice(layout.highest_cardinality_column(stored), keys)
     report = layout.partition_report(stats, threshold, keys=F.array(*[F.lit(k) for k in keys]))
     # The advice is one value for the table: attach it without a join.
     report = (
@@ -149,6 +147,11 @@ def audit_stored_table(
     return report
 
 
+def partition_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The partition list that the last audit reporting to ``folder`` exported."""
+    return read_csv(spark, current_version(spark, f"{folder}/partitions"))
+
+
 def disk_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales rows partitioned by item, then audit the stored table."""
     folder = run_folder(spark, "disk_partition_audit")

@@ -63,9 +63,10 @@ def click_totals_pairs(
     sink: MessageSink | None = None,
     topic: str = "pageTotals",
     kafka_options: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Publish the final per-page totals as keyless ``page:total`` records."""
-    totals = ingest.click_totals(spark, records(spark, data_dir, HOPS_TOPIC, kafka_options))
+    totals = ingest.page_totals(spark, records(spark, data_dir, HOPS_TOPIC, kafka_options), folder)
     pairs = settle(ingest.pair_records(totals))
     default_sink(spark, "click_totals_pairs", sink).publish(pairs, topic)
     return pairs

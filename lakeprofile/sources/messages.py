@@ -51,11 +51,6 @@ def encode_json(df: DataFrame, key: str | Column) -> DataFrame:
     )
 
 
-def key_value_text(a: Column, b: Column) -> Column:
-    """``a:b`` as one text, each null part written as ``null``."""
-    return F.concat(F.coalesce(a.cast("string"), F.lit("null")), F.lit(":"), F.coalesce(b.cast("string"), F.lit("null")))
-
-
 def decode_json(
     records: DataFrame,
     schema: T.StructType,

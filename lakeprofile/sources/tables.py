@@ -7,7 +7,7 @@ the catalog stays the only owner of their files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,22 +123,6 @@ def create_table_and_insert(
     return name
 
 
-def register_tables(
-    spark: SparkSession,
-    database: str,
-    tables: dict[str, DataFrame],
-    location: str | None = None,
-    comment: str | None = None,
-    properties: dict[str, str] | None = None,
-) -> list[str]:
-    """Create ``database`` and store each frame as a managed table in it."""
-    ensure_database(spark, database, location, comment, properties)
-    return [
-        save_managed_table(df, database, name, comment=f"{name} table", properties={"source": name})
-        for name, df in tables.items()
-    ]
-
-
 def hive_enabled(spark: SparkSession) -> bool:
     """Whether the session's catalog is a Hive metastore."""
     return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
@@ -149,61 +133,40 @@ FIELD_SEPARATOR = "\u0001"
 NULL_TEXT = "\\N"
 
 
-def encode_hive_text(df: DataFrame) -> DataFrame:
-    """One text line per row in Hive's text layout, with backslash escapes.
+def mark_null_text(c: Column) -> Column:
+    """Text that reads like the null mark, with one backslash more."""
+    return F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
 
-    Backslash, the field separator and line breaks inside values are
-    escaped, so every value (including a literal ``\\N``) survives.
-    """
-
-    def enc(c):
-        escaped = F.regexp_replace(c, r"\\", r"\\\\")
-        escaped = F.regexp_replace(escaped, "\u0001", r"\\1")
-        escaped = F.regexp_replace(escaped, "\n", r"\\n")
-        escaped = F.regexp_replace(escaped, "\r", r"\\r")
-        return F.coalesce(escaped, F.lit(NULL_TEXT))
-
-    return df.select(F.concat_ws(FIELD_SEPARATOR, *[enc(col(c).cast("string")) for c in df.columns]).alias("value"))
-
-
-def decode_hive_text(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Read rows written by :func:`encode_hive_text` back into text columns."""
-    fields = F.split(F.col("value"), FIELD_SEPARATOR, -1)
-
-    def dec(c):
-        pieces = F.split(c, r"\\\\", -1)
-        pieces = F.transform(
-            pieces,
-            lambda p: F.regexp_replace(
-                F.regexp_replace(F.regexp_replace(p, r"\\1", "\u0001"), r"\\n", "\n"), r"\\r", "\r"
-            ),
-        )
-        return F.when(c == F.lit(NULL_TEXT), F.lit(None).cast("string")).otherwise(F.array_join(pieces, "\\"))
 
-    parsed = lines.select(fields.alias("f"))
-    return parsed.select(*[dec(F.col("f").getItem(i)).alias(c) for i, c in enumerate(columns)])
+def unmark_null_text(c: Column) -> Column:
+    """Undo :func:`mark_null_text`."""
+    return F.when(c.rlike(r"\A\\\\+N\z"), F.substr(c, F.lit(2))).otherwise(c)
 
 
 def write_hive_text_table(df: DataFrame, database: str, table: str, location: str) -> DataFrame:
-    """Store ``df`` as a Hive text table and return it scanned back.
+    """Store ``df`` as a text table with a column of text for each of its own, and return it scanned back.
 
     With a Hive catalog this is a real ``STORED AS TEXTFILE`` table.  Without
-    one, the same file layout is written as a text table in the catalog and
-    decoded on read, so "" and null stay apart either way.
+    one, the table is declared over files with the same separator and null
+    mark, where quotes keep "" apart from null and hold line breaks.  SQL finds
+    the values themselves; only text that is itself a null mark (``\\N``) has one
+    backslash more there.  An earlier table of that name leaves the catalog, and
+    its files stay.
     """
     spark = df.sparkSession
     name = qualified(database, table)
-    text_cols = [col(c).cast("string").alias(c) for c in df.columns]
+    text = [col(c).cast("string").alias(c) for c in df.columns]
+    columns = ", ".join(f"{quote(c)} STRING" for c in df.columns)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     if hive_enabled(spark):
-        cols = ", ".join(f"{quote(c)} STRING" for c in df.columns)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
-            f"CREATE TABLE {name} ({cols}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\001' "
+            f"CREATE TABLE {name} ({columns}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\001' "
             "ESCAPED BY '\\\\' STORED AS TEXTFILE"
         )
-        df.select(*text_cols).write.mode("overwrite").insertInto(name)
+        df.select(*text).write.mode("overwrite").insertInto(name)
         return spark.table(name)
-    encode_hive_text(df.select(*text_cols)).write.mode("overwrite").format("text").option("path", location).saveAsTable(
-        name
-    )
-    return decode_hive_text(spark.table(name), df.columns)
+    options = {"sep": FIELD_SEPARATOR, "nullValue": NULL_TEXT, "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    listed = ", ".join(f"{_string_literal(k)} {_string_literal(v)}" for k, v in options.items())
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({listed}) LOCATION {_string_literal(location)}")
+    df.select(*[mark_null_text(c) for c in text]).write.insertInto(name)
+    return spark.table(name).select(*[unmark_null_text(col(c)).alias(c) for c in df.columns])

@@ -8,6 +8,7 @@ part.  Files are only ever added, which also keeps earlier versions readable.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -30,10 +31,10 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return newest.newest and f"{root}/data/{newest.newest.folder}"
 
 
-def replace_version(df: DataFrame, root: str, version: int, write: Callable[[DataFrame, str], None] | None = None) -> str:
+def replace_version(df: DataFrame, root: str, version: int | None = None, write: Callable[[DataFrame, str], None] | None = None) -> str:
     """Store ``df`` as version ``version`` of the dataset and make it the current one if it is the newest.
 
-    ``write`` stores a frame in a new folder, as Parquet by default.  Writing a
+    Without a number the version is that of the present time.  ``write`` stores a frame in a new folder, as Parquet by default.  Writing a
     version again, as after a failure, adds a copy of which readers take one.
     """
     folder = fresh_name()
@@ -42,5 +43,5 @@ def replace_version(df: DataFrame, root: str, version: int, write: Callable[[Dat
         write(df, path)
     else:
         df.write.parquet(path)
-    df.sparkSession.createDataFrame([(version, folder)], VERSION).coalesce(1).write.mode("append").json(f"{root}/versions")
+    df.sparkSession.createDataFrame([(time.time_ns() if version is None else version, folder)], VERSION).coalesce(1).write.mode("append").json(f"{root}/versions")
     return path

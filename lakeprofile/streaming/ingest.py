@@ -9,7 +9,7 @@ loses nor repeats input.  Rows land in a Parquet file sink (exactly-once
 through its commit log) and are served to SQL as a named view over that
 folder.  The in-memory sink is not used: it gathers every row on the
 driver, which does not scale.  Running aggregates keep their totals in the
-checkpointed state store and rewrite the current totals on every batch.
+checkpointed state store and store each batch's totals as a new version.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from lakeprofile.sources.messages import decode_json
 from lakeprofile.sources.readers import SALES_SCHEMA
+from lakeprofile.sources.versions import current_version, replace_version
 from lakeprofile.work import run_folder
 
 # Exactly four tab-separated fields with an integer count last.
@@ -160,29 +161,29 @@ def hop_counts(records: DataFrame) -> DataFrame:
 
 
 def running_totals(hops: DataFrame) -> DataFrame:
-    """Total of ``n`` per destination page ``curr`` (exact text)."""
-    return hops.groupBy("curr").agg(F.sum("n").alias("total"))
+    """Total of ``n`` per destination page ``curr`` (exact text), as a decimal that holds any sum."""
+    return hops.groupBy("curr").agg(F.sum(F.col("n").cast("decimal(38,0)")).alias("total"))
 
 
-def maintain_totals(totals: DataFrame, folder: str, checkpoint: str) -> str:
-    """Keep the complete running totals in ``folder``, rewritten every batch.
+def page_totals(spark: SparkSession, records: DataFrame, folder: str | None = None) -> DataFrame:
+    """Hop totals per destination page over everything the stream has had so far.
 
-    The totals live in the query's checkpointed state store, so a restart
-    resumes them instead of starting over.
+    The totals live in the query's checkpointed state store below ``folder``, so
+    a restart resumes them.  Each batch stores them as a new version, and
+    readers always find a complete one.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
-
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
-    return folder
+    base = folder or run_folder(spark, "click_totals")
+    totals = running_totals(hop_counts(records))
+    stream = totals.writeStream.outputMode("complete")
+    run_available(stream.foreachBatch(lambda batch, number: replace_version(batch, f"{base}/totals", number)), f"{base}/checkpoint")
+    stored = current_version(spark, f"{base}/totals")
+    return spark.read.parquet(stored) if stored else spark.createDataFrame([], totals.schema)
 
 
 def click_totals(spark: SparkSession, records: DataFrame, folder: str | None = None) -> DataFrame:
-    """Hop totals per destination page, largest first, over the whole stream."""
-    base = folder or run_folder(spark, "click_totals")
-    out = maintain_totals(running_totals(hop_counts(records)), f"{base}/totals", f"{base}/checkpoint")
-    return spark.read.parquet(out).orderBy(F.col("total").desc(), F.col("curr"))
+    """Hop totals per destination page, largest first; null if one does not fit 64 bits."""
+    totals = page_totals(spark, records, folder).orderBy(F.col("total").desc(), F.col("curr"))
+    return totals.select("curr", F.col("total").try_cast("long").alias("total"))
 
 
 def pair_records(totals: DataFrame) -> DataFrame:
@@ -191,7 +192,3 @@ def pair_records(totals: DataFrame) -> DataFrame:
         F.coalesce(F.col("curr"), F.lit("null")), F.lit(":"), F.coalesce(F.col("total").cast("string"), F.lit("null"))
     )
     return totals.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
-
-
-def topic_filter(topic: str) -> Column:
-    return F.col("topic") == F.lit(topic)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from lakeprofile.operators import catalog, ordering
 from lakeprofile.plans import catalog as catalog_jobs
 from lakeprofile.plans import files as file_jobs
-from lakeprofile.sources.tables import decode_hive_text, encode_hive_text
+from lakeprofile.sources.tables import ensure_database, write_hive_text_table
 
 
 def test_lake_dictionaries(spark, sf0001):
@@ -78,18 +79,34 @@ def test_table_preview(spark, sf0001):
     assert [r.asDict() | {} for r in got] == [{"pos": i + 1, **row} for i, row in enumerate(stored)]
 
 
-def test_hive_text_codec_keeps_every_value(spark):
-    # Made-up values that collide with the text layout's own markers.
-    vals = [None, "", "\\N", "a\u0001b", "line\nbreak", "back\\slash", "\\1", "\\\\n", " sp ", "é😀"]
-    df = spark.createDataFrame([(v, v) for v in vals], "a string, b string")
-    back = decode_hive_text(encode_hive_text(df), ["a", "b"]).collect()
-    assert [(r.a, r.b) for r in back] == [(v, v) for v in vals]
+def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
+    for name, first, rows in (("a b", 0, 3), ("c", 10, 2), ("d", 20, 9), ("e", 30, 9)):
+        spark.range(first, first + rows).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    df = spark.read.parquet(*[f"{tmp_path}/{name}" for name in ("e", "a b", "d", "c")])
+    chosen = ordering.first_files(df, 5)
+    assert [os.path.basename(os.path.dirname(f)) for f in chosen] == ["a%20b", "c"]
+    assert [r.id for r in ordering.preview(df, 5).orderBy("pos").collect()] == [0, 1, 2, 10, 11]
+    assert ordering.preview(df, 100).count() == 23
+
+
+def test_text_tables_have_a_column_for_each_of_the_input(spark, tmp_path):
+    # Made-up values that collide with the layout's own separators and marks.
+    texts = [None, "", "\\N", "\\\\N", "a\u0001b", "line\nbreak", "\r\n", "back\\slash\\", '"', 'a "b" c', '""', " sp ", "é😀", "\t"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, `b c.d` string")
+    ensure_database(spark, "text_tables", f"{tmp_path}/text_tables.db")
+    for run in ("one", "two"):  # the second replaces the first
+        back = write_hive_text_table(df, "text_tables", "odd", f"{tmp_path}/{run}")
+    assert sorted(((int(r[0]), r[1], r[2]) for r in back.collect())) == [(i, t, t) for i, t in enumerate(texts)]
+    stored = spark.sql("SELECT * FROM text_tables.odd")
+    assert stored.columns == df.columns
+    assert spark.sql("SELECT n FROM text_tables.odd WHERE a IS NULL").first().n == "0"
+    assert spark.sql("SELECT n FROM text_tables.odd WHERE a = ''").first().n == "1"
 
 
 def test_hive_table_roundtrip(spark, odd):
     got = file_jobs.hive_table_roundtrip(spark, odd)
     src = spark.read.parquet(f"{odd}/purchases.parquet")
-    assert got.columns == src.columns
+    assert got.columns == src.columns == spark.table("sales_db.purchases_text").columns
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
 
 

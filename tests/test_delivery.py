@@ -10,6 +10,7 @@ import pytest
 from lakeprofile.plans import streams
 from lakeprofile.sources.versions import current_version, replace_version
 from lakeprofile.streaming.delivery import audit_deliveries
+from lakeprofile.streaming.ingest import click_totals, page_totals, pair_records
 from tests.helpers import duck, duck_rows, spark_rows, sql_file
 
 SCHEMA = "value binary, topic string, partition int, offset long, timestamp timestamp_ntz"
@@ -78,3 +79,21 @@ def test_readers_see_the_newest_complete_version(spark, tmp_path):
     replace_version(spark.range(5), root, 1)
     assert spark.read.parquet(current_version(spark, root)).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_totals_beyond_64_bits_do_not_stop_the_stream(spark, tmp_path):
+    """Also after a restart; a total that does not fit is null, and its record has it in full."""
+    most, landed = 2**63 - 1, f"{tmp_path}/landed"
+    hops = lambda rows: spark.createDataFrame([(f"a\t{page}\tl\t{n}".encode(), "page-hops") for page, n in rows], "value binary, topic string")
+    stream = lambda: spark.readStream.schema("value binary, topic string").parquet(landed)
+    hops([("big", most), ("big", most), ("small", 2)]).write.parquet(landed)
+    assert [tuple(r) for r in click_totals(spark, stream(), f"{tmp_path}/state").collect()] == [("big", None), ("small", 2)]
+    hops([("small", 3), ("big", 1)]).write.mode("append").parquet(landed)
+    totals = page_totals(spark, stream(), f"{tmp_path}/state")
+    assert {r.value for r in pair_records(totals).collect()} == {f"big:{2 * most + 1}", "small:5"}
+
+
+def test_a_topic_without_records_has_no_totals(spark, tmp_path):
+    spark.createDataFrame([], "value binary, topic string").write.parquet(f"{tmp_path}/none")
+    stream = spark.readStream.schema("value binary, topic string").parquet(f"{tmp_path}/none")
+    assert click_totals(spark, stream, f"{tmp_path}/state").collect() == []

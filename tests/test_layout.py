@@ -115,18 +115,3 @@ def test_highest_cardinality_column(spark, sf001):
     assert abs(r.Estimate - exact[r.ColumnName]) <= 0.05 * exact[r.ColumnName]
     tie = spark.createDataFrame([(1, 1), (2, 2)], "a int, b int")
     assert layout.highest_cardinality_column(tie, exact=True).first().ColumnName == "b"
-
-
-def test_one_scan_matches_separate_file_sizes_and_cardinality(spark, tmp_path):
-    rows = [(f"item{i % 4}" if i % 7 else None, f"id{i}", "x" * (i % 5), i % 3) for i in range(60)]
-    rows += [rows[0]] * 5  # a repeated row
-    df = spark.createDataFrame(rows, "item string, tx string, note string, grp int")
-    path = str(tmp_path / "stored")
-    df.repartition(3).write.partitionBy("item").parquet(path)
-    stored = spark.read.parquet(path)
-    scan = layout.table_scan(stored, ["item"])
-    cols = ["TableName", "partitionKey", "path", "bytes"]
-    one = sorted(tuple(r[c] for c in cols) for r in layout.scan_files(scan, "t", ["item"]).collect())
-    two = sorted(tuple(r[c] for c in cols) for r in layout.table_files(stored, "t", ["item"]).collect())
-    assert one == two
-    assert layout.scan_cardinality(scan, stored.columns).first() == layout.highest_cardinality_column(stored).first()

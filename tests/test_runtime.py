@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from lakeprofile.operators import runtime
 from lakeprofile.plans.runtime import customer_partition, placed_sales
 
-# Made-up values: three of one byte, then four of 9 bytes in all.
-NUMS = ["a", "b", "c", "wxyz", "pq", "a", "rs"]
+# Text of two and three bytes a letter, null (written as four letters), "" and a partition without rows.
+PLACED = {0: ["é", None, ""], 1: [], 2: ["日本", "twelve bytes"]}
 
 
-def nums(spark):
-    # Seven one-column rows split 3 + 4 over two partitions, as on two cores.
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(NUMS)], "i int, value string")
-    return df.repartitionById(2, F.when(F.col("i") < 3, 0).otherwise(1)).select("value")
+def placed(spark):
+    df = spark.createDataFrame([(p, v) for p, values in PLACED.items() for v in values], "p int, value string")
+    return df.repartitionById(len(PLACED), "p").select("value")
 
 
-def test_nums_partition_sizes(spark):
-    stats = {r.pid: r for r in runtime.partition_stats(nums(spark), 2).collect()}
-    assert (stats[0].rows, stats[0].bytes) == (3, 3)
-    assert (stats[1].rows, stats[1].bytes) == (4, 9)
+def test_partition_sizes_are_payload_bytes(spark):
+    stats = {r.pid: (r.rows, r.bytes) for r in runtime.partition_stats(placed(spark), 3).collect()}
+    assert stats == {0: (3, 6), 1: (0, 0), 2: (2, 18)}
 
 
-@pytest.mark.parametrize("threshold,stable", [(2, False), (6, False), (7, True), (0, False)])
-def test_skew_advice(spark, threshold, stable):
-    r = runtime.skew_advice(nums(spark), threshold, 2).first()
+@pytest.mark.parametrize("threshold,stable", [(0, False), (17, False), (18, False), (19, True)])
+def test_skew_advice_looks_at_growth_from_one_partition_to_the_next(spark, threshold, stable):
+    r = runtime.skew_advice(placed(spark), threshold, 3).first()
     assert r.Stable is stable
     assert (r.Recommendation == "stable") is stable
 
@@ -38,14 +36,14 @@ def test_empty_partition_is_reported(spark):
     assert sum(r.rows for r in stats.values()) == 10
 
 
-@pytest.mark.parametrize("cores,state", [(1, "Slow Processing Speed"), (2, "Normal"), (3, "Wasteful Resources")])
+@pytest.mark.parametrize("cores,state", [(2, "Slow Processing Speed"), (3, "Normal"), (4, "Wasteful Resources")])
 def test_parallelism_state(spark, cores, state):
-    r = runtime.partition_report(nums(spark), 2, cores, threshold=900).first()
+    r = runtime.partition_report(placed(spark), 3, cores, threshold=900).first()
     assert r.STATE == state
     assert (r.PartStateRecommendation == "") == (state == "Normal")
-    assert r.PartitionSize == [3, 9] and r.TotalSize == 12 and r.AvgPartitionsSize == 6
-    assert r.RecordsSize == [4, 2, 2, 1, 1, 1, 1]
-    assert r.AvgRecordsSize == [1, 2]
+    assert r.PartitionSize == [6, 0, 18] and r.TotalSize == 24 and r.AvgPartitionsSize == 8
+    assert r.RecordsSize == [12, 6, 4, 2, 0]
+    assert r.RecordsNumberPerPartition == [3, 0, 2]
 
 
 def test_customer_partition(spark):
@@ -66,16 +64,10 @@ def test_placed_sales_reconcile(spark, sf001):
     assert sorted(r.pid for r in stats) == list(range(8))
 
 
-@pytest.mark.parametrize("threshold,small", [(5, False), (6, False), (7, True)])
+@pytest.mark.parametrize("threshold,small", [(7, False), (8, False), (9, True)])
 def test_size_advice_on_both_sides_of_the_threshold(spark, threshold, small):
-    # Partition sizes 3 and 9 bytes: the truncated mean is 6.
-    stats = runtime.partition_size_stats(runtime.partition_stats(nums(spark), 2))
+    stats = runtime.partition_size_stats(runtime.partition_stats(placed(spark), 3))
     r = stats.select("*", runtime.size_advice(F.col("AvgPartitionsSize"), threshold).alias("advice")).first()
-    assert (r.PartitionsNumber, r.MaxPartitionsSize, r.MinPartitionsSize, r.AvgPartitionsSize) == (2, 9, 3, 6)
-    assert r.EstimatedTotalSize == 12.0
+    assert (r.PartitionsNumber, r.MaxPartitionsSize, r.MinPartitionsSize, r.AvgPartitionsSize) == (3, 18, 0, 8)
+    assert r.EstimatedTotalSize == 24.0
     assert ("too small" in r.advice) == small
-
-
-def test_size_stats_count_empty_partitions(spark):
-    stats = runtime.partition_size_stats(runtime.partition_stats(nums(spark), 3)).first()
-    assert (stats.PartitionsNumber, stats.MinPartitionsSize, stats.AvgPartitionsSize) == (3, 0, 4)
