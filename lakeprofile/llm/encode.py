@@ -26,15 +26,17 @@ RUNS = ("  ", "\n\n", " \n", "\n ")
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids without special tokens.
+    """Encodes texts to little-endian unsigned 32-bit ids, adding no special tokens.
 
     For tokenizers whose pre-tokenizer separates words at white space and
-    letters from punctuation.  ``max_words`` bounds the words remembered.
+    letters from punctuation.  Text that names an added token of the tokenizer
+    gets its id, as when the tokenizer encodes it whole.  ``max_words`` bounds
+    the words remembered; leaving the encoder's context forgets them.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
         # Byte-level vocabularies mark the space that opens a word, others the word's end.
@@ -43,6 +45,12 @@ class WordEncoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def __enter__(self) -> WordEncoder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.known = {}
+
     def _learn(self, words: set[str]) -> None:
         split = {w: m.groups() for w in words if not w[-1].isalnum() and (m := WORD_AND_MARKS.fullmatch(w))}
         parts = words.difference(split).union(*split.values())
@@ -85,30 +93,30 @@ class WordEncoder:
 
     def _encode_held(self, texts: list[str]) -> Iterator[bytes]:
         """Number the distinct words, look each up once, and lay their ids out in the order of the texts."""
-        # A text that has zero characters of its own is encoded as a whole.
-        odd = {i for i, text in enumerate(texts) if "\0" in text}
+        # Zero characters of a text's own and added tokens may reach over words.
+        odd = {i for i, text in enumerate(texts) if "\0" in text or any(token in text for token in self.added)}
         marked = pa.array(["" if i in odd else self.mark_words(text) for i, text in enumerate(texts)], pa.large_string())
         split = pc.split_pattern(marked, "\0")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        found = self._look_up(distinct)
-        numbers, sizes = words.indices.to_numpy(), np.array([len(ids) // 4 for ids in found], dtype=np.int64)
-        ends = np.r_[0, np.cumsum(sizes[numbers])]
-        # Each word's ids move from their place among the distinct words to their place in the texts.
-        shift = (np.cumsum(sizes) - sizes)[numbers] - ends[:-1]
-        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(shift, sizes[numbers]) + np.arange(ends[-1])].tobytes()
-        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        # By way of numpy, which makes the strings ten times faster than to_pylist.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        bounds = np.frombuffer(places, dtype=np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
         for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            yield self._encode_whole(texts[i]) if i in odd else ids[start:end]
+            yield self._encode_whole(texts[i]) if i in odd else bytes(data[start:end])
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        new = set(words).difference(self.known, [""])
+        self.known[""] = b""
+        found = [*map(self.known.get, words)]
+        new = {word for word, ids in zip(words, found) if ids is None}
+        if not new:
+            return found
         if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            new = set(words).difference([""])
+            self.known, new = {"": b""}, {*words} - {""}
         self._learn(new)
-        self.known[""] = b""
-        return [self.known[w] for w in words]
+        return [self.known[word] for word in words]
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -38,8 +38,8 @@ def train_dictionary(documents: DataFrame, tokenizer: str, sample_rows: int = 50
     """
     chosen = documents.select("id").orderBy(F.xxhash64("id")).limit(sample_rows).collect()
     texts = documents.where(F.col("id").isin([r.id for r in chosen])).select(F.substring("text", 1, 1 << 16).alias("text")).limit(sample_rows)
-    encode = encoder(tokenizer).encode
-    samples = [encode(r.text)[: 4 * 4096] for r in texts.collect()]
+    with encoder(tokenizer) as words:
+        samples = [words.encode(r.text)[: 4 * 4096] for r in texts.collect()]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
@@ -59,17 +59,18 @@ def write_ids(documents: DataFrame, tokenizer: str, end_id: int, folder: str, id
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode_many, end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         path, index, at, out = f"{folder}/{uuid.uuid4().hex}.ids", [], 0, None
-        for batch in small_batches(batches, "text"):
-            out = out or create(path)
-            for doc, ids in zip(batch.column("id").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
-                ids += end
-                frame = pack(ids)
-                out.write(frame)
-                index.append((doc, at, len(frame), len(ids) // 4))
-                at += len(frame)
+        with encoder(tokenizer) as words:
+            for batch in small_batches(batches, "text"):
+                out = out or create(path)
+                for doc, ids in zip(batch.column("id").to_pylist(), words.encode_many(t.as_py() for t in batch.column("text"))):
+                    ids += end
+                    frame = pack(ids)
+                    out.write(frame)
+                    index.append((doc, at, len(frame), len(ids) // 4))
+                    at += len(frame)
         if out:
             table = np.array(index, dtype="<i8")
             out.write(table.tobytes() + np.array([at, len(index)], dtype="<i8").tobytes() + hashlib.sha256(dictionary).digest())

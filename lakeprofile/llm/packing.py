@@ -28,22 +28,27 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end
     ``end_id`` ends every document; null or empty text is that id alone.  The
     first piece takes the remainder, the others are full.  Each piece has its
     place in the document, its length and the CRC-32 of its ids, and ``copy``,
-    the number of the document's copy from a column of that name, 1 without it.
+    the number of the document's copy from an integer column of that name, 1
+    without one.  Rows that share an id are cut and packed like any others.
     """
 
+    def cut_batch(batch: pa.RecordBatch, encoded: Iterator[bytes]) -> pa.RecordBatch:
+        rows = []
+        for doc, copy, ids in zip(batch.column("id").to_pylist(), batch.column("copy").to_pylist(), encoded):
+            ids += end_id.to_bytes(4, "little")
+            n = len(ids) // 4
+            edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
+            rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), copy) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+        kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "copy": pa.int32()}
+        return pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds.values())], names=[*kinds])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode_many, end_id.to_bytes(4, "little")
-        for batch in small_batches(batches, "text"):
-            rows = []
-            for doc, copy, ids in zip(batch.column("id").to_pylist(), batch.column("copy").to_pylist(), encode(t.as_py() for t in batch.column("text"))):
-                ids += end
-                n = len(ids) // 4
-                edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), copy) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            doc, piece, start, length, crc, copy = zip(*rows)
-            yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()), pa.array(copy, pa.int32())], names=["doc_id", "piece", "start", "length", "ids_crc32", "copy"])
-
-    copy = F.col("copy") if "copy" in documents.columns else F.lit(1)
+        with encoder(tokenizer) as words:
+            for batch in small_batches(batches, "text"):
+                yield cut_batch(batch, words.encode_many(t.as_py() for t in batch.column("text")))
+
+    numbered = dict(documents.dtypes).get("copy") in ("int", "bigint")
+    copy = F.col("copy") if numbered else F.lit(1)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), copy.cast("int").alias("copy"))
     return texts.mapInArrow(cut, f"{PIECES}, copy int")
 

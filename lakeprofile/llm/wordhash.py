@@ -4,7 +4,7 @@ Words are runs of bytes other than white space (space and 0x09 to 0x0D).
 A word's hash is a polynomial over its bytes and a window's hash a polynomial
 over its words (Rabin-Karp), both modulo 2**64 and then mixed.  Prefix sums
 give every hash of a column with a few vector operations, so no Python runs
-per word.  Text is handled in segments of about one megabyte, whatever the
+per word.  Text is handled in segments of about 256 kilobytes, whatever the
 length of a document, which bounds the memory of a task.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 #: Texts of one batch are hashed together up to this many bytes.
 BATCH_BYTES = 8 << 20
 SPACE = np.zeros(256, dtype=bool)
@@ -42,7 +42,7 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             both.append(np.cumprod(steps))
         have = (both[0], both[1])
-        if n <= 4 * SEGMENT:
+        if n <= 2 * SEGMENT:
             _powers[base] = have
     return have
 

@@ -100,8 +100,7 @@ def test_components_of_long_chains(spark):
 def test_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, ours = Tokenizer.from_file(path), WordEncoder(path, max_words=300)
-    plain.encode_special_tokens = True
-    odd = ["nul \0 in a text", "\0", "it's, we'll. x²,y é, é́,", "a\tb \tc\t d\t\ne", "x\n\n y", "\n a", "a \n", "a b   c", "<|endoftext|> b", "日本 語。"]
+    odd = ["nul \0 in a text", "\0", "it's, we'll. x²,y é, é́,", "a\tb \tc\t d\t\ne", "x\n\n y", "\n a", "a \n", "a b   c", "<|endoftext|> b", "a <|endoftext|> b", "x<|startoftext|>y", "日本 語。"]
     for text in [*filter(None, made_up_texts()), *odd]:
         assert np.frombuffer(ours.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
@@ -115,6 +114,11 @@ def test_packing_is_gapless_and_whole(docs):
         assert one.offset.tolist() == [0, *one.length.cumsum()[:-1]] and one.length.sum() <= 64
 
 
+def test_packing_passes_over_a_text_column_named_copy(spark):
+    docs = spark.createDataFrame([(1, "some text", "own")], "doc_id long, text string, copy string")
+    assert pack_documents(docs, TOKENIZER).select("doc_id", "piece", "offset").collect() == [(1, 0, 0)]
+
+
 def test_copies_of_a_document_spread_over_packing_groups(spark):
     copies = spark.range(1, 401).select(F.lit(7).alias("doc_id"), F.lit("short text").alias("text"), F.col("id").alias("copy"))
     rows = pack_documents(copies, TOKENIZER, capacity=64, group_rows=100).groupBy(F.shiftright("sequence_id", 40)).count().collect()
