@@ -71,7 +71,7 @@ class WordEncoder:
         for edges in (np.r_[np.flatnonzero(self.opens[ids]), len(ids)], np.r_[0, np.flatnonzero(self.closes[ids]) + 1]):
             if len(edges) == len(words) + 1:
                 edges = (4 * edges).tolist()
-                self.known.update((word, packed[a:b]) for word, a, b in zip(words, edges, edges[1:]))
+                self.known.update(zip(words, map(packed.__getitem__, map(slice, edges, edges[1:]))))
 
     @staticmethod
     def mark_words(text: str) -> str:
@@ -86,7 +86,7 @@ class WordEncoder:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size > 4_000_000:
+            if size > 8_000_000:
                 yield from self._encode_held(held)
                 held, size = [], 0
         yield from self._encode_held(held)

@@ -3,7 +3,7 @@
 A text becomes lower-case words separated by single spaces.  Each rule is a
 regular expression with a keyword that all its matches hold; where a text has
 the keyword, the rule reports every match in the whole text.  A notice within
-the interval of another one of the same or a higher rank is dropped, so "GNU
+the interval of another one of the same or a higher score is dropped, so "GNU
 Lesser General Public License" is not also the GPL.  Everything is built-in
 SQL functions.
 """
@@ -166,16 +166,23 @@ def rule_notices(words: Column) -> Column:
 
 
 def without_outranked(notices: Column) -> Column:
-    """The notices, by first word, whose words no other one covers that is longer or of a higher rank."""
+    """The notices, by first word, that no other one of the same or a higher score covers.
+
+    Licences with a version score highest, then names, then other sentences; so
+    a sentence about reuse does not hide the licence that it names.
+    """
     # In this order all that may cover a notice come before it, so the last word they reach decides.
     ordered = F.array_sort(F.transform(notices, lambda n: F.struct(n["first"].alias("first"), (-n["last"]).alias("end"), n.alias("notice"))))
+    scores = {"exact": 1.0, "named": 0.9, "any": 0.0}
 
     def step(state: Column, place: Column) -> Column:
         notice = place["notice"]
-        further = notice["last"] > state["reach"]
-        return F.struct(F.greatest(state["reach"], notice["last"]).alias("reach"), F.when(further, F.concat(state["kept"], F.array(notice))).otherwise(state["kept"]).alias("kept"))
+        reached = F.when(notice["score"] >= 1.0, state["exact"]).when(notice["score"] >= 0.9, state["named"]).otherwise(state["any"])
+        further = [F.greatest(state[name], F.when(notice["score"] >= score, notice["last"])).alias(name) for name, score in scores.items()]
+        kept = F.when(notice["last"] > reached, F.concat(state["kept"], F.array(notice))).otherwise(state["kept"])
+        return F.struct(*further, kept.alias("kept"))
 
-    start = F.struct(F.lit(-1).alias("reach"), F.array().cast(NOTICE_LIST).alias("kept"))
+    start = F.struct(*[F.lit(-1).alias(name) for name in scores], F.array().cast(NOTICE_LIST).alias("kept"))
     return F.aggregate(ordered, start, step, lambda state: state["kept"])
 
 

@@ -9,27 +9,30 @@ and ordered by another hash, which shuffles the corpus globally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprofile.llm.shared import free_names
+
 
 def uniform(*columns) -> F.Column:
     """A number from 0 up to 1, exclusive, from the hash of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2**53))
 
 
-def poisson_thresholds(rate: F.Column, tail: int = 12) -> F.Column:
-    """Cumulative Poisson probabilities of 0, 1, 2 ... copies, until ``tail`` deviations above the mean."""
-    last = F.ceil(rate + tail * F.sqrt(rate) + tail).cast("int")
-    # Log factorials as a running sum keep large rates from under- or overflowing.
-    steps = F.transform(F.sequence(F.lit(1), last), lambda k: F.struct(k.alias("k")))
-    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("sums"))
-
-    def add(state, step):
-        log = state["log"] + F.log(rate) - F.log(step["k"].cast("double"))
-        return F.struct(log.alias("log"), F.concat(state["sums"], F.array(F.element_at(state["sums"], -1) + F.exp(log))).alias("sums"))
+def poisson_thresholds(rates: DataFrame, tail: int = 12) -> DataFrame:
+    """Cumulative Poisson probabilities of 0, 1, 2 ... copies for each row (source, rate), as ``sums``.
 
-    return F.when(rate > 0, F.aggregate(steps, start, add, lambda state: state["sums"])).otherwise(F.array(F.lit(2.0)))
+    They end ``tail`` deviations above the mean.  Running sums give the log
+    probabilities and then their total, so the work grows with the rate alone.
+    Sources with a rate of 0 have no row.
+    """
+    last = F.ceil(F.col("rate") + tail * F.sqrt("rate") + tail).cast("int")
+    counts = rates.where("rate > 0").select("source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    log = F.sum(F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log("rate") - F.log(F.greatest("k", F.lit(1))))).over(so_far)
+    sums = counts.select("source", "k", log.alias("log")).select("source", F.sum(F.exp("log")).over(so_far).alias("sum"))
+    return sums.groupBy("source").agg(F.sort_array(F.collect_list("sum")).alias("sums"))
 
 
 def repetition_rates(documents: DataFrame, weights: dict[str, float] | None, size: float, source_column: str, text_column: str) -> DataFrame:
@@ -39,16 +42,16 @@ def repetition_rates(documents: DataFrame, weights: dict[str, float] | None, siz
     get none; without it all sources weigh the same.  ``size`` is the size of
     the mix against that of the input.
     """
-    amounts = documents.groupBy(F.col(source_column).alias("_source")).agg(F.sum(F.coalesce(F.length(text_column), F.lit(0)) + 1).cast("double").alias("amount"))
+    amounts = documents.groupBy(F.col(source_column).alias("source")).agg(F.sum(F.coalesce(F.length(text_column), F.lit(0)) + 1).cast("double").alias("amount"))
     if weights is None:
         weighted = amounts.withColumn("weight", F.lit(1.0))
     else:
         known = F.map_from_arrays(F.array(*[F.lit(k) for k in weights]), F.array(*[F.lit(float(w)) for w in weights.values()]))
-        weighted = amounts.withColumn("weight", F.coalesce(F.try_element_at(known, F.col("_source").cast("string")), F.lit(0.0)))
+        weighted = amounts.withColumn("weight", F.coalesce(F.try_element_at(known, F.col("source").cast("string")), F.lit(0.0)))
     # Two numbers for the whole corpus, read once.
     total, weight = weighted.agg(F.sum("amount"), F.sum("weight")).first()
     scale = size * total / weight if weight else 0.0
-    return weighted.select("_source", (F.lit(scale) * F.col("weight") / F.col("amount")).alias("rate"))
+    return weighted.select("source", (F.lit(scale) * F.col("weight") / F.col("amount")).alias("rate"))
 
 
 def mix_sources(
@@ -67,11 +70,13 @@ def mix_sources(
     no rows.  A column named ``copy`` is replaced.
     """
     rates = repetition_rates(documents, weights, size, source_column, text_column)
-    rates = rates.select("_source", poisson_thresholds(F.col("rate")).alias("_sums"))
-    joined = documents.drop("copy").join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
+    kept = documents.drop("copy")
+    source, sums, order = free_names(kept, "source_key", "source_sums", "copy_order")
+    thresholds = poisson_thresholds(rates).select(F.col("source").alias(source), F.col("sums").alias(sums))
+    joined = kept.join(thresholds, F.col(source_column).eqNullSafe(F.col(source)))
     drawn = uniform(F.lit(seed), F.col(id_column))
-    count = F.size(F.filter("_sums", lambda p: p <= drawn))
-    copies = joined.withColumn("_n", count).where("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    order = F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_column), F.col("copy"))
+    count = F.size(F.filter(sums, lambda p: p <= drawn))
+    copies = joined.where(count > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), count))).drop(source, sums)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copies.drop("_source", "_sums", "_n").withColumn("_order", order).repartition(parts, "_order").sortWithinPartitions("_order").drop("_order")
+    ordered = copies.withColumn(order, F.xxhash64(F.lit(seed), F.lit("order"), F.col(id_column), F.col("copy")))
+    return ordered.repartition(parts, order).sortWithinPartitions(order).drop(order)

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
+from lakeprofile.llm.shared import free_names
 from lakeprofile.llm.wordhash import WINDOW_BASES, small_batches, text_bytes, window_hashes, word_hashes, word_spans
 
+
 def earlier_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark, by position, the first place of every key and the places after it.
 
@@ -97,9 +99,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     share an id are judged alike.  Columns of these two names are replaced.
     """
     found = find_repeats(documents, window, id_column, text_column)
-    found = found.select(F.col("id").alias("_id"), F.col("marks").alias("_starts"))
     kept = documents.drop("n_words", "n_removed")
-    joined = kept.join(found, F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
+    key, starts = free_names(kept, "marked_id", "marked_starts")
+    found = found.select(F.col("id").alias(key), F.col("marks").alias(starts))
+    joined = kept.join(found, F.col(id_column).cast("long") == F.col(key), "left").drop(key)
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +111,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
             firsts, ends = word_spans(data, bounds)
             rows = np.searchsorted(firsts, bounds)
             texts, removed = batch.column(text_column).to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-            for i, packed in enumerate(batch.column("_starts").to_pylist()):
+            for i, packed in enumerate(batch.column(starts).to_pylist()):
                 if not packed:
                     continue
                 a, b = rows[i], rows[i + 1]
@@ -124,7 +127,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
                 nexts = np.r_[firsts[a:b], bounds[i + 1]]
                 pieces = [data[nexts[p] : nexts[q]].tobytes() for p, q in zip(edge[::2], edge[1::2])]
                 texts[i] = b"".join(pieces).decode()
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "_starts"}
+            columns = {name: batch.column(name) for name in batch.schema.names if name != starts}
             columns[text_column] = pa.array(texts, batch.schema.field(text_column).type)
             columns["n_words"] = pa.array(np.diff(rows), pa.int64())
             columns["n_removed"] = pa.array(removed)

@@ -26,3 +26,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, job)}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Column names like the wanted ones that ``df`` does not have, in any case of letters."""
+    taken = {c.lower() for c in df.columns}
+    longest = max(map(len, taken), default=0)
+    return [name if name.lower() not in taken else name + "_" * (longest + 1 - len(name)) for name in names]

@@ -160,8 +160,19 @@ def test_mixing_reaches_weights_and_repeats_itself(spark):
     assert abs(share - 0.5) < 0.05 and abs(len(first) - 6000) < 400
     assert {r.source for r in mix_sources(docs, {"big": 2.0, "absent": 1.0}).collect()} == {"big"}
     assert mix_sources(docs, {"absent": 1.0}).count() == 0
-    sums = spark.range(1).select(poisson_thresholds(F.lit(900.0)).alias("p")).first().p
-    assert abs(sums[-1] - 1) < 1e-9 and abs(sums[900] - 0.5089) < 1e-3
+    rates = spark.createDataFrame([("a", 900.0), (None, 1e6), ("b", 0.0)], "source string, rate double")
+    sums = {r.source: r.sums for r in poisson_thresholds(rates).collect()}
+    assert set(sums) == {"a", None} and abs(sums["a"][900] - 0.5089) < 1e-3 and abs(sums[None][10**6] - 0.5003) < 1e-3
+    assert all(abs(s[-1] - 1) < 1e-6 for s in sums.values())
+
+
+def test_extra_columns_may_have_the_names_operators_use(spark):
+    own = ["_id", "_starts", "_source", "_n", "_sums", "marked_id", "Marked_Starts", "source_key", "source_sums", "copy_order"]
+    docs = spark.createDataFrame([(1, "a b c d", "s"), (2, "a b c d e", "s")], "doc_id long, text string, source string").withColumns({name: F.lit("own") for name in own})
+    cut = remove_repeats(docs, 4)
+    assert sorted(r.text for r in cut.collect()) == ["a b c d", "e"] and cut.columns == [*docs.columns, "n_words", "n_removed"]
+    mixed = mix_sources(docs, size=50.0)
+    assert mixed.columns == [*docs.columns, "copy"] and {r[name] for r in mixed.collect() for name in own} == {"own"}
 
 
 @pytest.fixture(scope="module")
@@ -250,6 +261,12 @@ def test_license_names_after_a_longer_name_that_holds_them(spark):
     assert [(n.first, n.last, n.label) for n in row.notices] == [(0, 6, "lgpl-3.0"), (9, 14, "gpl-3.0"), (15, 16, "mit"), (17, 18, "mit")]
 
 
+def test_sentences_do_not_hide_the_licences_they_name(spark):
+    texts = ["No part of the GPL 3.0 manual may be reproduced without permission", "No part of the MIT License may be reproduced without permission"]
+    rows = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i].labels for i in (0, 1)] == ["gpl-3.0,no-reuse", "mit,no-reuse"]
+
+
 def test_long_license_sentences_are_found_whole(spark):
     text = "No part of this publication or any accompanying material may be reproduced or distributed in any form or by any means electronic or mechanical without the prior written permission"
     row = scan_licenses(spark.createDataFrame([(1, f"one two {text} of us")], "doc_id long, text string")).first()
