@@ -17,7 +17,7 @@ from lakeprofile.llm.mixing import mix_sources
 from lakeprofile.llm.packing import pack_documents
 from lakeprofile.llm.quality import describe, keep_quality, train
 from lakeprofile.llm.repeats import remove_repeats
-from lakeprofile.llm.shared import stored
+from lakeprofile.llm.shared import free_names, stored
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,23 +26,23 @@ def reject_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return keep_quality(docs, train(stored(describe(docs, "doc_id", "text"), "quality"), labels))
 
 
-def one_row_a_text(docs: DataFrame) -> DataFrame:
-    """One row of each id and text, with a number of its own in ``_row``.
+def one_row_a_text(docs: DataFrame, row: str) -> DataFrame:
+    """One row of each id and text, with a number of its own in column ``row``.
 
     That is the id, but where an id has several texts, all but one of them get
     a number above 2^62 from their hash.  Rows without an id all stay, without
     a number.
     """
-    text = F.xxhash64("text")
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("_n"), F.min(text).alias("_first")).where("_n > 1")
-    repeated = stored(repeated, "repeated_ids")
+    text, (least,) = F.xxhash64("text"), free_names(docs, "least_hash")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(text).alias(least)).where("rows > 1")
+    repeated = stored(repeated.select("doc_id", least), "repeated_ids")
     if repeated.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.withColumn(row, F.col("doc_id"))
     hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    several = docs.join(repeated, "doc_id").withColumn("_row", F.when(text == F.col("_first"), F.col("doc_id")).otherwise(hashed))
-    single = docs.join(repeated, "doc_id", "left_anti").withColumn("_row", F.col("doc_id"))
-    columns = [*docs.columns, "_row"]
-    return stored(single.select(columns).union(several.select(columns).dropDuplicates(["_row"])), "single_rows")
+    several = docs.join(repeated, "doc_id").withColumn(row, F.when(text == F.col(least), F.col("doc_id")).otherwise(hashed))
+    single = docs.join(repeated, "doc_id", "left_anti").withColumn(row, F.col("doc_id"))
+    columns = [*docs.columns, row]
+    return stored(single.select(columns).union(several.select(columns).dropDuplicates([row])), "single_rows")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +52,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     texts, each is judged by itself, and all but one of them rank after the
     other documents.
     """
-    rows = one_row_a_text(docs)
-    copies = near_copies(rows, words=5, percent=80, id_column="_row").where("_row <> component_id").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    (row,) = free_names(docs, "row_number")
+    rows = one_row_a_text(docs, row)
+    copies = near_copies(rows, words=5, percent=80, id_column=row).where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
