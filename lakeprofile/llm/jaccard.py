@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakeprofile.llm.components import components
 from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
-from lakeprofile.llm.shared import stored
+from lakeprofile.llm.shared import Scratch, stored
 from lakeprofile.llm.wordhash import mix, small_batches, window_hashes, word_hashes
 
 #: Tokens in this many documents or more are frequent.
@@ -294,26 +294,29 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_colu
         raise ValueError("the similarity must be from 75 to 100 percent")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     described = stored(describe_sets(texts, words, percent), "near_copies")
-    firsts = described.where("n > 0").groupBy("digest", "n").agg(F.min(F.struct("id", "rare", "pairs", "parity")).alias("first"))
-    sets = stored(firsts.select("n", "first.*"), "near_copies")
+    # The groups are stored by themselves, so what leads to them may go.
+    with Scratch("near_copies") as scratch:
+        firsts = described.where("n > 0").groupBy("digest", "n").agg(F.min(F.struct("id", "rare", "pairs", "parity")).alias("first"))
+        sets = scratch.stored(firsts.select("n", "first.*"))
 
-    pairs = meetings(sets, "rare", percent, every=True)
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+        pairs = meetings(sets, "rare", percent, every=True)
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = np.array([least_difference(x, y) for x, y in zip(batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist())], dtype=np.int64)
-            most = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()) * (100 - percent)
-            yield batch.filter(pa.array(apart * (100 + percent) <= most)).select(["a", "b"])
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                apart = np.array([least_difference(x, y) for x, y in zip(batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist())], dtype=np.int64)
+                most = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()) * (100 - percent)
+                yield batch.filter(pa.array(apart * (100 + percent) <= most)).select(["a", "b"])
+
+        likely = scratch.stored(pairs.mapInArrow(sift, "a long, b long"))
+        families = components(meetings(sets, "pairs", percent, every=False)).withColumnRenamed("component", "family")
+        wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(families.select("id")).distinct()
+        whole = scratch.stored(sets_of(texts, scratch.stored(wanted), words))
+        links = exact_links(likely, whole, percent).union(family_links(families.join(whole, "id"), percent))
 
-    likely = stored(pairs.mapInArrow(sift, "a long, b long"), "near_copies")
-    families = components(meetings(sets, "pairs", percent, every=False)).withColumnRenamed("component", "family")
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(families.select("id")).distinct()
-    whole = stored(sets_of(texts, stored(wanted, "near_copies"), words), "near_copies")
-    links = exact_links(likely, whole, percent).union(family_links(families.join(whole, "id"), percent))
+        groups = components(links)
 
-    groups = components(links)
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
     copies = described.where("n > 0").select("id", "digest", "n").join(first, ["digest", "n"])
     grouped = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))

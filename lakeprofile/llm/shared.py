@@ -28,6 +28,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that a job needs only for a while: stored like others, removed when the job leaves the context."""
+
+    def __init__(self, job: str):
+        self.job, self.folders = job, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self.folders:
+            store, inner = fs.FileSystem.from_uri(folder)
+            store.delete_dir(inner)
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        folder = run_folder(spark, self.job)
+        df.write.parquet(f"{folder}/data")
+        self.folders.append(folder)
+        return spark.read.schema(df.schema).parquet(f"{folder}/data")
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """Column names like the wanted ones that ``df`` does not have, in any case of letters."""
     taken = {c.lower() for c in df.columns}
