@@ -21,17 +21,21 @@ PARTITIONS = 8
 CORES = 4
 SIZE_THRESHOLD = 900
 SKEW_THRESHOLD = 1_000_000
+#: The most digits a decimal holds.
+DECIMAL_DIGITS = 38
 
 
 def customer_partition(customer: Column, partitions: int) -> Column:
     """Partition id from a customer number held as text.
 
-    The remainder is taken digit by digit, so numbers of any length work.
+    Numbers of any length work: those too long for a decimal are divided digit by digit.
     """
     trimmed = F.regexp_replace(customer, r"\A\s+|\s+\z", "")
     digits = trimmed.rlike(r"\A[0-9]+\z")
-    rest = F.aggregate(F.split(trimmed, ""), F.lit(0), lambda r, d: (r * 10 + F.coalesce(d.try_cast("int"), F.lit(0))) % partitions)
-    return F.when(F.coalesce(digits, F.lit(False)), rest).otherwise(F.lit(0))
+    short = F.length(trimmed) <= DECIMAL_DIGITS
+    whole = (trimmed.try_cast(f"decimal({DECIMAL_DIGITS},0)") % partitions).cast("int")
+    by_digit = F.aggregate(F.split(trimmed, ""), F.lit(0), lambda r, d: (r * 10 + F.coalesce(d.try_cast("int"), F.lit(0))) % partitions)
+    return F.when(F.coalesce(digits, F.lit(False)), F.when(short, whole).otherwise(by_digit)).otherwise(F.lit(0))
 
 
 def placed_sales(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:

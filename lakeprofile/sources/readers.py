@@ -56,8 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return read_table(spark, path, "csv", schema, **options)
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file under ``root``, recursively: ``path, modificationTime, length``.
+def list_files(spark: SparkSession, root: str | list[str], glob: str | None = None) -> DataFrame:
+    """Every file under ``root``, one folder or file or several, recursively: ``path, modificationTime, length``.
 
     Uses the binary-file source with only metadata columns selected, so file
     contents are never read; the listing itself is distributed by Spark.

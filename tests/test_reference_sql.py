@@ -35,6 +35,12 @@ CASES = [
     (rdbms.rdbms_table_storage, "rdbms_table_storage"),
     (rdbms.rdbms_column_precision, "rdbms_column_precision"),
     (rdbms.rdbms_sessions, "rdbms_sessions"),
+    (rdbms.rdbms_files, "rdbms_files"),
+    (rdbms.rdbms_file_extents, "rdbms_file_extents"),
+    (rdbms.rdbms_user_privileges, "rdbms_user_privileges"),
+    (rdbms.rdbms_object_privileges, "rdbms_object_privileges"),
+    (rdbms.rdbms_triggers, "rdbms_triggers"),
+    (rdbms.rdbms_trigger_actions, "rdbms_trigger_actions"),
     (streams.click_totals_stream, "page_hop_totals"),
     (streams.click_totals_pairs, "page_hop_pairs"),
     (streams.topic_text_view, "topic_text"),

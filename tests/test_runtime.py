@@ -55,6 +55,14 @@ def test_customer_partition(spark):
     assert got == [1758 % 6, 0, 0, 0, 0, 123456789012345678901234567 % 6, 1]
 
 
+@pytest.mark.parametrize("partitions", [1, 6, 7, 8])
+def test_customer_numbers_around_the_limit_of_a_decimal(spark, partitions):
+    vals = ["9" * 37, "9" * 38, "9" * 39, "0" * 40 + "5", "1" + "0" * 80]
+    df = spark.createDataFrame([(v,) for v in vals], "c string")
+    got = [r.p for r in df.select(customer_partition(F.col("c"), partitions).alias("p")).collect()]
+    assert got == [int(v) % partitions for v in vals]
+
+
 def test_placed_sales_reconcile(spark, sf001):
     placed = placed_sales(spark, sf001)
     stats = runtime.partition_stats(placed, 8).collect()
