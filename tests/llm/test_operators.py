@@ -27,7 +27,7 @@ from lakeprofile.llm.neighbours import nearest_neighbours
 from lakeprofile.llm.packing import best_fit_decreasing, pack_documents
 from lakeprofile.llm.quality import describe, keep_quality, rising, score_quality, train
 from lakeprofile.llm.repeats import remove_repeats
-from lakeprofile.llm.topk import exact_top_k
+from lakeprofile.llm.topk import bounded_blocks, exact_top_k
 from lakeprofile.llm.warc import convert_arc, read_warc, warc_date, warc_records
 
 DOCS = "doc_id long, text string, source string, id string, n_words string"
@@ -196,6 +196,26 @@ def test_top_k_matches_brute_force(vectors):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_top_k_sends_clustered_rows_to_few_cells(spark):
+    draw = np.random.default_rng(5)
+    centres = 3 * np.eye(16)[:12]
+    x = centres[np.arange(1200) % 12] + 0.05 * draw.normal(size=(1200, 16))
+    rows = spark.createDataFrame([(i, v, i % 7 == 0) for i, v in enumerate(x.tolist())], "id long, vector array<double>, is_query boolean")
+    sent = bounded_blocks(rows, centres, 5, 500, 1000, 16, lambda v: v).where("NOT is_query").agg(F.sum(F.length("ids")) / 8).first()[0]
+    assert 1200 <= sent < 1.5 * 1200  # every row goes to its own cell, and hardly one to the 11 others
+    got = exact_top_k(rows, F.col("is_query"), pivots=12, id_column="id", vector_column="vector").collect()
+    scores = x[::7] @ x.T
+    scores[np.arange(len(scores)), 7 * np.arange(len(scores))] = -np.inf
+    expected = [(7 * q, n + 1, int(i)) for q, row in enumerate(scores) for n, i in enumerate(np.argsort(-row, kind="stable")[:5])]
+    assert sorted(tuple(r)[:3] for r in got) == expected
+
+
+def test_top_k_counts_repeated_ids_one_by_one(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2.0, 1.0]), (2, [0.0, 3.0]), (2, [0.0, 3.0])]
+    got = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=4).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 2, 3.0), (0, 2, 2, 3.0), (0, 3, 1, 2.0), (0, 4, 1, 1.0)]
+
+
 def test_top_k_finds_few_usable_vectors_among_broken_ones(spark):
     broken = [[float("nan"), 1.0], [None, 1.0], [float("inf"), 1.0], [1.0]]
     rows = [(i, broken[i % 4]) for i in range(2000)] + [(2000, [1.0, 0.0]), (2001, [2.0, 0.0]), (2002, [3.0, 0.0])]
