@@ -26,15 +26,17 @@ from pyspark.sql import functions as F
 
 from lakeprofile.llm.components import components
 from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
-from lakeprofile.llm.shared import Scratch, stored
+from lakeprofile.llm.shared import Scratch, groups_for, stored
 from lakeprofile.llm.wordhash import mix, small_batches, window_hashes, word_hashes
 
 #: Tokens in this many documents or more are frequent.
 FREQUENT = 48
 #: Families are compared in blocks of about this many sets.
 BLOCK = 500
-#: Bits of the filter that picks the documents worth reading again.
-FILTER_BITS = 1 << 23
+#: The tokens of about this much text are counted in one group.
+GROUP_BYTES = 64 << 20
+#: Fewest and most bits of the filter that picks the documents worth reading again.
+FILTER_BITS = 1 << 23, 1 << 28
 
 
 def token_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +138,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 def describe_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of each document: the size and digest of its set, its index entries and parities."""
-    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = groups_for(texts, "text", GROUP_BYTES)
     frequent = frequent_tokens(texts, size, buckets).withColumnRenamed("marks", "keys")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +167,8 @@ def meetings(sets: DataFrame, entries: str, percent: int, every: bool) -> DataFr
     rare tokens, which fewer than FREQUENT documents hold.  Otherwise each set
     only meets the smallest id of every entry, enough to find families.
     """
-    buckets = 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some = sets.where(F.length(entries) > 0).select("id", "n", entries)
+    buckets = groups_for(some, entries, GROUP_BYTES // 4)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,22 +199,22 @@ def meetings(sets: DataFrame, entries: str, percent: int, every: bool) -> DataFr
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    some = sets.where(F.length(entries) > 0).select("id", "n", entries)
     return some.mapInArrow(deal, "bucket int, keys binary, ids binary, sizes binary").groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
 
 
 def sets_of(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole token sets of some documents, as (id, tokens).
 
-    A filter of fixed size passes over most other documents before anything is
-    sent; the join settles which ones are meant.
+    A filter of eight bits a document, up to 32 MB, passes over most others
+    before anything is sent; the join settles which ones are meant.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    size_bits = min(max(1 << (8 * ids.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    bit = F.pmod(F.xxhash64("id"), F.lit(size_bits))
     rows = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     # Bit positions count from 0 in parts of 32,768 that are numbered from 1; 0 is in part 0.
     held = {r.part: bytes(r.bits) for r in rows}
     empty = bytes(4096)
-    bits = np.frombuffer(b"".join(held.get(i, empty) for i in range(FILTER_BITS // 32768 + 1)), dtype=np.uint8)
+    bits = np.frombuffer(b"".join(held.get(i, empty) for i in range(size_bits // 32768 + 1)), dtype=np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -318,7 +321,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, id_colu
         groups = components(links)
 
     first = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
-    copies = described.where("n > 0").select("id", "digest", "n").join(first, ["digest", "n"])
+    # Dealt anew, the firsts let adaptive execution split the copies of one very frequent text.
+    copies = described.where("n > 0").select("id", "digest", "n").join(first.repartition("digest", "n"), ["digest", "n"])
     grouped = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     alone = described.where("n = 0").select("id", F.col("id").alias("component_id"))
     result = described.select("id", F.col("n").alias("n_shingles")).join(grouped.union(alone).groupBy("id").agg(F.min("component_id").alias("component_id")), "id")

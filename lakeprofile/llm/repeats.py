@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprofile.llm.marks import MARKS, deal_marks, gather_marks, pack, unpack_all
-from lakeprofile.llm.shared import free_names
+from lakeprofile.llm.shared import free_names, groups_for
 from lakeprofile.llm.wordhash import WINDOW_BASES, small_batches, text_bytes, window_hashes, word_hashes, word_spans
 
+#: The windows of about this much text are compared in one group.
+GROUP_BYTES = 64 << 20
+
 
 def earlier_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark, by position, the first place of every key and the places after it.
@@ -47,8 +50,8 @@ def earlier_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tup
 
 def find_repeats(documents: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:
     """Starts of the windows to remove, as (id, marks) with one row a document and 32-bit marks."""
-    spark = documents.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    buckets = groups_for(texts, "text", GROUP_BYTES)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -83,7 +86,6 @@ def find_repeats(documents: DataFrame, window: int, id_column: str, text_column:
         _, later = earlier_copies(keys, ids, starts)
         return deal_marks(np.r_[unpack_all(known["ids"], np.int64), ids[later]], np.r_[unpack_all(known["starts"], np.int32), starts[later]], buckets)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     dealt = texts.mapInArrow(blocks, "bucket int, ids binary, starts binary, keys binary")
     return gather_marks(dealt.groupBy("bucket").applyInArrow(settle, MARKS), np.int32)
 

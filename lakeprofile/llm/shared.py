@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeprofile.work import run_folder
 
@@ -55,3 +56,9 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     taken = {c.lower() for c in df.columns}
     longest = max(map(len, taken), default=0)
     return [name if name.lower() not in taken else name + "_" * (longest + 1 - len(name)) for name in names]
+
+
+def groups_for(df: DataFrame, column: str, group_bytes: int) -> int:
+    """Into how many groups to deal what ``column`` holds, so that one stays near ``group_bytes`` however large the input."""
+    total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // group_bytes))

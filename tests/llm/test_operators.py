@@ -17,6 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakeprofile.llm import jaccard
+from lakeprofile.llm import repeats as repeats_module
 from lakeprofile.llm.components import components
 from lakeprofile.llm.encode import WordEncoder
 from lakeprofile.llm.idfiles import IdFile, read_ids, write_ids
@@ -27,6 +29,7 @@ from lakeprofile.llm.neighbours import nearest_neighbours
 from lakeprofile.llm.packing import best_fit_decreasing, pack_documents
 from lakeprofile.llm.quality import describe, keep_quality, rising, score_quality, train
 from lakeprofile.llm.repeats import remove_repeats
+from lakeprofile.llm.shared import groups_for
 from lakeprofile.llm.topk import bounded_blocks, exact_top_k
 from lakeprofile.llm.warc import convert_arc, read_warc, warc_date, warc_records
 
@@ -313,3 +316,17 @@ def test_empty_tables(spark, tmp_path):
     results = [remove_repeats(docs), near_copies(docs), pack_documents(docs, TOKENIZER), mix_sources(docs), scan_licenses(docs)]
     results += [exact_top_k(vectors, every), nearest_neighbours(vectors, every), read_ids(docs, write_ids(docs, TOKENIZER, 1, f"file://{tmp_path}/none"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_groups_stay_level_as_the_input_grows(spark):
+    texts = spark.range(1000).select(F.repeat(F.lit("x"), 100).alias("text"))
+    least = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert groups_for(texts, "text", 1000) == 100 and groups_for(texts.union(texts), "text", 1000) == 200
+    assert groups_for(texts, "text", 1 << 20) == groups_for(texts.limit(0), "text", 1000) == least
+
+
+def test_many_small_groups_change_no_result(docs, monkeypatch):
+    repeats, copies = by_id(remove_repeats(docs, 8)), by_id(near_copies(docs))
+    for module in (jaccard, repeats_module):
+        monkeypatch.setattr(module, "GROUP_BYTES", 64)
+    assert by_id(remove_repeats(docs, 8)) == repeats and by_id(near_copies(docs)) == copies
