@@ -31,9 +31,8 @@ def records(
     """The broker records of ``topic`` (all topics for None) as a stream."""
     if kafka_options is not None:
         return ingest.read_broker_stream(spark, topic, kafka_options=kafka_options)
-    return ingest.read_broker_stream(
-        spark, topic, landed_path=data_dir, landed_glob=f"{RECORDS_TABLE}.parquet"
-    )
+    # A file stream takes a single file only as a pattern; this one fits the table as a file and as a folder.
+    return ingest.read_broker_stream(spark, topic, landed_path=table_path(data_dir, f"{{{RECORDS_TABLE}}}"))
 
 
 def sales_stream_ingest(
