@@ -17,6 +17,7 @@ from tests.helpers import spark_rows
         streams.sales_stream_ingest,
         streams.stream_quality_report,
         streams.topic_delivery_audit,
+        streams.topic_text_view,
     ],
 )
 def test_a_folder_of_records_gives_the_rows_of_one_file(spark, sf0001, tmp_path, job):
