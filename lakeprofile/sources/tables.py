@@ -131,6 +131,8 @@ def hive_enabled(spark: SparkSession) -> bool:
 # Hive's default text layout: fields separated by \x01, null written as \N.
 FIELD_SEPARATOR = "\u0001"
 NULL_TEXT = "\\N"
+# Files whose quotes hold line breaks are read whole, each by one task: this bounds them.
+FILE_ROWS = 1_000_000
 
 
 def mark_null_text(c: Column) -> Column:
@@ -165,7 +167,7 @@ def write_hive_text_table(df: DataFrame, database: str, table: str, location: st
         )
         df.select(*text).write.mode("overwrite").insertInto(name)
         return spark.table(name)
-    options = {"sep": FIELD_SEPARATOR, "nullValue": NULL_TEXT, "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    options = {"sep": FIELD_SEPARATOR, "nullValue": NULL_TEXT, "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxRecordsPerFile": str(FILE_ROWS)}
     listed = ", ".join(f"{_string_literal(k)} {_string_literal(v)}" for k, v in options.items())
     spark.sql(f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({listed}) LOCATION {_string_literal(location)}")
     df.select(*[mark_null_text(c) for c in text]).write.insertInto(name)

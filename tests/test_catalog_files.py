@@ -6,10 +6,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprofile.operators import catalog, ordering
 from lakeprofile.plans import catalog as catalog_jobs
 from lakeprofile.plans import files as file_jobs
+from lakeprofile.sources import tables
 from lakeprofile.sources.tables import ensure_database, write_hive_text_table
 
 
@@ -194,3 +196,13 @@ def test_declared_table_takes_odd_names_and_nested_types(spark, tmp_path):
     assert got[1]["a.b"]["f g"] == "v" and got[1]["m"] == {"x": 1.5} and got[1]["k-ey"] == "p"
     # Null and "" partition values share the default partition and read back as null.
     assert got[2]["k-ey"] is None and got[3]["k-ey"] is None
+
+
+def test_text_table_files_are_bounded(spark, tmp_path, monkeypatch):
+    """Each file is read by one task, so a large one is cut; line breaks in values stay."""
+    monkeypatch.setattr(tables, "FILE_ROWS", 100)
+    ensure_database(spark, "text_tables", f"{tmp_path}/text_tables.db")
+    rows = spark.range(1000).select(F.concat(F.lit("a\nb"), "id").alias("v")).coalesce(1)
+    back = write_hive_text_table(rows, "text_tables", "bounded", f"{tmp_path}/bounded")
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(rows.collect())
