@@ -37,6 +37,26 @@ def test_clustered_write_splits_a_hot_key_only(spark, tmp_path):
     assert stored.where("k = 'hot'").count() == 100000
 
 
+def _files(root: str) -> dict[str, list[str]]:
+    """The writing task of each file, by folder."""
+    found = {}
+    for path in glob.glob(f"{root}/*/*.parquet"):
+        found.setdefault(os.path.basename(os.path.dirname(path)), []).append(os.path.basename(path).split("-")[1])
+    return found
+
+
+def test_writers_bound_the_files_of_a_folder_but_not_the_tasks(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS dealt LOCATION '{tmp_path}/dealt.db'")
+    # Null and "" share a folder.
+    key = F.when(F.col("id") % 40 > 1, (F.col("id") % 40).cast("string")).when(F.col("id") % 40 == 1, "")
+    rows = spark.range(8000).select("id", key.alias("k"))
+    write_partitioned_table(rows, "dealt.evenly", ["k"], writers=3)
+    files = _files(f"{tmp_path}/dealt.db/evenly")
+    assert len(files) == 39 and all(len(f) == 3 for f in files.values())
+    assert len({task for f in files.values() for task in f}) > 3
+    assert sorted(r.id for r in spark.table("dealt.evenly").collect()) == list(range(8000))
+
+
 def test_csv_reports_keep_outer_white_space_empty_text_and_null(spark, tmp_path):
     rows = [("k=A",), ("k=A ",), (" x",), ("",), (None,)]
     df = spark.createDataFrame(rows, "v string")
