@@ -57,6 +57,16 @@ def test_writers_bound_the_files_of_a_folder_but_not_the_tasks(spark, tmp_path):
     assert sorted(r.id for r in spark.table("dealt.evenly").collect()) == list(range(8000))
 
 
+def test_only_large_folders_are_spread_over_the_writers(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spread LOCATION '{tmp_path}/spread.db'")
+    key = F.when(F.col("id") % 2 == 0, F.lit("large")).otherwise((F.col("id") % 60).cast("string"))
+    write_partitioned_table(spark.range(6000).select("id", key.alias("k")), "spread.items", ["k"], writers=5, spread_from=1000)
+    files = {folder: len(tasks) for folder, tasks in _files(f"{tmp_path}/spread.db/items").items()}
+    assert files.pop("k=large") == 5
+    assert len(files) == 30 and set(files.values()) == {1}
+    assert sorted(r.id for r in spark.table("spread.items").collect()) == list(range(6000))
+
+
 def test_csv_reports_keep_outer_white_space_empty_text_and_null(spark, tmp_path):
     rows = [("k=A",), ("k=A ",), (" x",), ("",), (None,)]
     df = spark.createDataFrame(rows, "v string")
