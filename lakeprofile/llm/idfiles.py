@@ -62,15 +62,15 @@ def write_ids(documents: DataFrame, tokenizer: str, end_id: int, folder: str, id
         end = end_id.to_bytes(4, "little")
         pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         path, index, at, out = f"{folder}/{uuid.uuid4().hex}.ids", [], 0, None
-        with encoder(tokenizer) as words:
-            for batch in small_batches(batches, "text"):
-                out = out or create(path)
-                for doc, ids in zip(batch.column("id").to_pylist(), words.encode_many(t.as_py() for t in batch.column("text"))):
-                    ids += end
-                    frame = pack(ids)
-                    out.write(frame)
-                    index.append((doc, at, len(frame), len(ids) // 4))
-                    at += len(frame)
+        words = encoder(tokenizer)  # remembers words for the process's next task
+        for batch in small_batches(batches, "text"):
+            out = out or create(path)
+            for doc, ids in zip(batch.column("id").to_pylist(), words.encode_many(t.as_py() for t in batch.column("text"))):
+                ids += end
+                frame = pack(ids)
+                out.write(frame)
+                index.append((doc, at, len(frame), len(ids) // 4))
+                at += len(frame)
         if out:
             table = np.array(index, dtype="<i8")
             out.write(table.tobytes() + np.array([at, len(index)], dtype="<i8").tobytes() + hashlib.sha256(dictionary).digest())

@@ -104,10 +104,17 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, ours = Tokenizer.from_file(path), WordEncoder(path, max_words=300)
     odd = ["nul \0 in a text", "\0", "it's, we'll. x²,y é, é́,", "a\tb \tc\t d\t\ne", "x\n\n y", "\n a", "a \n", "a b   c", "<|endoftext|> b", "a <|endoftext|> b", "x<|startoftext|>y", "日本 語。"]
+    odd += ["J\u030c j\u030c", "İ ΣΑΣ ß", "a\u00a0 b \u2003c", "“a” b", "It'S a.'s b,'d (X) y_z", "x=\u0338y <\u0338 z", "A1.2b\nC\n"]
     for text in [*filter(None, made_up_texts()), *odd]:
         assert np.frombuffer(ours.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_learns_a_word_once_whatever_its_case_and_punctuation():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(" word Word, word. WORD\nword; word")
+    assert set(encoder.known) == {"", " word", ",", ".", ";"}
+
+
 def test_packing_is_gapless_and_whole(docs):
     rows = pack_documents(docs, TOKENIZER, capacity=64, group_rows=60).toPandas()
     assert set(rows.doc_id) == {d.doc_id for d in docs.collect()}
